@@ -5,13 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SPACE_AT_ENDS = r"^\s+|\s+$"
+
+
+def strip_spaces(col: Column) -> Column:
+    """``col`` without leading and trailing white space (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col, SPACE_AT_ENDS, "")
+
 
 def url_host(url: Column | str) -> Column:
-    """Host of a URL: the text after ``://`` up to the next ``/`` (or the end), trimmed and lower-cased.
+    """Host of a URL: the text after the first ``://`` up to the next ``/`` (or the end), with
+    white space trimmed and lower-cased. A URL without ``://`` is read from its start.
 
-    A URL without ``://`` is read from its start. Pure built-in string functions, so it stays in
-    whole-stage code generation.
+    Pure built-in string functions, so it stays inside whole-stage code generation.
     """
     col = F.col(url) if isinstance(url, str) else url
-    after_scheme = F.when(F.instr(col, "://") > 0, F.substring_index(col, "://", -1)).otherwise(col)
-    return F.lower(F.trim(F.substring_index(after_scheme, "/", 1)))
+    cut = F.instr(col, "://")
+    after_scheme = F.when(cut > 0, col.substr(cut + 3, F.lit(1 << 30))).otherwise(col)
+    return F.lower(strip_spaces(F.substring_index(after_scheme, "/", 1)))

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EMPTY_LINKS = F.array().cast("array<bigint>")
+from linkflow.functions.urls import strip_spaces
+
+def empty_links() -> Column:
+    """An empty ARRAY<BIGINT> literal."""
+    return F.array().cast("array<bigint>")
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
@@ -34,7 +38,7 @@ def current_pages(web_pages: DataFrame) -> DataFrame:
     latest = latest_per_key(web_pages, ["page_id"], [F.col("crawled_at").desc()])
     return latest.select(
         "page_id", "url", "crawled_at", "status",
-        F.coalesce("destinations", EMPTY_LINKS).alias("destinations"),
+        F.coalesce("destinations", empty_links()).alias("destinations"),
     )
 
 
@@ -49,7 +53,7 @@ def merge_latest_pages(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 def link_graph(pages: DataFrame) -> DataFrame:
     """The (page_id, destinations) part of the current pages, the input of a ranking step."""
-    return pages.select("page_id", F.coalesce("destinations", EMPTY_LINKS).alias("destinations"))
+    return pages.select("page_id", F.coalesce("destinations", empty_links()).alias("destinations"))
 
 
 def rank_key_counts(page_ranks: DataFrame) -> DataFrame:
@@ -107,7 +111,7 @@ def web_pages_quarantine(web_pages: DataFrame) -> DataFrame:
     rows = distinct_crawls(web_pages)
     missing = rows.where((F.col("status") == 200) & F.col("destinations").isNull()).select(
         "page_id", "crawled_at", F.lit("missing_links").alias("reason"))
-    stripped = F.regexp_replace(F.col("url"), r"^\s+|\s+$", "")
+    stripped = strip_spaces(F.col("url"))
     spaced = rows.where(F.col("url") != stripped).select(
         "page_id", "crawled_at", F.lit("url_whitespace").alias("reason"))
     return missing.unionByName(spaced)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.operators.crawl import EMPTY_LINKS
+from linkflow.operators.crawl import empty_links
 
 
 def out_degree(pages: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def build_adjacency(edges: DataFrame) -> DataFrame:
     ids = edges.select(F.col("src").alias("page_id")).unionByName(
         edges.select(F.col("dst").alias("page_id"))).distinct()
     return ids.join(lists, "page_id", "left").select(
-        "page_id", F.coalesce("destinations", EMPTY_LINKS).alias("destinations"))
+        "page_id", F.coalesce("destinations", empty_links()).alias("destinations"))
 
 
 def join_ranks(pages: DataFrame, ranks: DataFrame) -> DataFrame:

@@ -191,3 +191,101 @@ def pagerank_step_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_of_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link lists gathered from the distinct link rows (every src or dst id gets a row)."""
     return graph.build_adjacency(crawl.distinct_links(read_page_links(spark, data_dir)))
+
+
+# Reference SQL (DuckDB dialect, tables as views of the same names) stating what the ranking
+# queries return; tests compare the jobs with it.
+
+CURRENT_PAGES_CTE = """g AS (
+  SELECT page_id, url, crawled_at, status, coalesce(destinations, []::BIGINT[]) AS destinations
+  FROM (SELECT *, row_number() OVER (PARTITION BY page_id ORDER BY crawled_at DESC) AS rn FROM web_pages)
+  WHERE rn = 1)"""
+
+START_RANKS_CTE = """r0 AS (
+  SELECT page_id, max(rank) AS rank FROM page_ranks
+  GROUP BY page_id HAVING count(*) = 1 AND max(rank) IS NOT NULL)"""
+
+LINKS_OF_CURRENT_PAGES_CTE = """e AS (SELECT page_id AS src, unnest(destinations) AS dst, len(destinations) AS d FROM g)"""
+
+
+def _sparse_steps_sql(first: int, last: int, name: str = "r", start: str = "r0") -> str:
+    """CTEs {name}{first}..{name}{last}, each one sparse step from the one before ({start} first)."""
+    def prev(s: int) -> str:
+        return start if s == 1 else f"{name}{s - 1}"
+    return "".join(
+        f""",
+{name}{s} AS (SELECT e.dst AS page_id, 0.15::DOUBLE + 0.85::DOUBLE * sum(r.rank / e.d) AS rank
+  FROM e JOIN {prev(s)} r ON r.page_id = e.src GROUP BY e.dst)""" for s in range(first, last + 1))
+
+
+def _dense_steps_sql(first: int, last: int, name: str = "r", start: str = "r0") -> str:
+    """CTEs {name}{first}..{name}{last}, each one dense step over g from the one before."""
+    def prev(s: int) -> str:
+        return start if s == 1 else f"{name}{s - 1}"
+    return "".join(
+        f""",
+{name}{s} AS (SELECT g.page_id, 0.15::DOUBLE + 0.85::DOUBLE * coalesce(c.s, 0.0::DOUBLE) AS rank
+  FROM g LEFT JOIN (SELECT e.dst AS page_id, sum(r.rank / e.d) AS s
+                    FROM e JOIN {prev(s)} r ON r.page_id = e.src GROUP BY e.dst) c
+  ON c.page_id = g.page_id)""" for s in range(first, last + 1))
+
+
+# DuckDB drops NaN rows when an isnan() predicate is pushed into its Parquet scan, so row filters
+# on NaN test the text form of the value instead.
+NOT_NAN_SQL = "CAST({} AS VARCHAR) NOT IN ('nan', '-nan')"
+
+COMPARE_SQL_TEMPLATE = """SELECT coalesce(x.page_id, y.page_id) AS page_id, x.rank AS expected_rank, y.rank AS actual_rank,
+  CASE WHEN x.page_id IS NOT NULL AND y.page_id IS NOT NULL THEN
+         CASE WHEN NOT isnan(x.rank) AND NOT isnan(y.rank) AND abs(x.rank - y.rank) < 1e-9::DOUBLE
+              THEN 'match' ELSE 'mismatch' END
+       WHEN x.page_id IS NOT NULL THEN 'missing' ELSE 'unexpected' END AS status
+FROM {expected} x FULL OUTER JOIN {actual} y ON x.page_id = y.page_id"""
+
+SPARSE_FIVE_STEPS_CTE = f"WITH {CURRENT_PAGES_CTE},\n{START_RANKS_CTE},\n{LINKS_OF_CURRENT_PAGES_CTE}{_sparse_steps_sql(1, 5)}"
+
+CRAWL_SPARSE_PAGERANK_SQL = SPARSE_FIVE_STEPS_CTE + "\nSELECT page_id, rank FROM r5"
+
+CRAWL_DENSE_PAGERANK_SQL = (f"WITH {CURRENT_PAGES_CTE},\n{START_RANKS_CTE},\n{LINKS_OF_CURRENT_PAGES_CTE}"
+                            f"{_dense_steps_sql(1, 5)}\nSELECT page_id, rank FROM r5")
+
+TOP_TEN_AFTER_FIVE_SPARSE_STEPS_SQL = SPARSE_FIVE_STEPS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY rank DESC, page_id) AS INTEGER) AS position, page_id, rank
+FROM r5 ORDER BY rank DESC, page_id LIMIT 10"""
+
+RANK_MASS_PER_SPARSE_STEP_SQL = SPARSE_FIVE_STEPS_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT CAST({s} AS INTEGER) AS step, count(*) AS pages, sum(rank) AS rank_total FROM r{s}"
+    for s in range(6))
+
+SPARSE_AGAINST_DENSE_SQL = (
+    f"WITH {CURRENT_PAGES_CTE},\n{START_RANKS_CTE},\n{LINKS_OF_CURRENT_PAGES_CTE}"
+    + _sparse_steps_sql(1, 5, "s") + _dense_steps_sql(1, 5, "d")
+    + "\n" + COMPARE_SQL_TEMPLATE.format(expected="d5", actual="s5"))
+
+RANK_BY_HOST_SQL = SPARSE_FIVE_STEPS_CTE + r"""
+SELECT lower(regexp_replace(split_part(
+         CASE WHEN strpos(g.url, '://') > 0 THEN substr(g.url, strpos(g.url, '://') + 3) ELSE g.url END,
+         '/', 1), '^\s+|\s+$', '', 'g')) AS host,
+       count(*) AS pages, sum(r5.rank) AS rank_total
+FROM r5 JOIN g ON g.page_id = r5.page_id GROUP BY 1"""
+
+ONE_SPARSE_STEP_SQL = (f"WITH {CURRENT_PAGES_CTE},\n{START_RANKS_CTE},\n{LINKS_OF_CURRENT_PAGES_CTE}"
+                       f"{_sparse_steps_sql(1, 1)}\nSELECT page_id, rank FROM r1")
+
+RESUME_FROM_LAST_RUN_SQL = (
+    f"WITH {CURRENT_PAGES_CTE},\n"
+    "r0 AS (SELECT DISTINCT ON (page_id) page_id, rank FROM rank_snapshots\n"
+    "  WHERE run_id = (SELECT max(run_id) FROM rank_snapshots) AND CAST(rank AS VARCHAR) NOT IN ('nan', '-nan')),\n"
+    f"{LINKS_OF_CURRENT_PAGES_CTE}{_sparse_steps_sql(1, 3)}\nSELECT page_id, rank FROM r3")
+
+DISTINCT_LINKS_CTE = "l AS (SELECT DISTINCT src, dst, found_at, anchor FROM page_links)"
+
+LINK_LOG_EDGES_CTE = "e AS (SELECT l.src, l.dst, count(*) OVER (PARTITION BY l.src) AS d FROM l)"
+
+LINK_LOG_SPARSE_PAGERANK_SQL = (
+    f"WITH {DISTINCT_LINKS_CTE},\n{LINK_LOG_EDGES_CTE},\n"
+    "r0 AS (SELECT src AS page_id, 1.0::DOUBLE AS rank FROM l UNION SELECT dst, 1.0::DOUBLE FROM l)"
+    f"{_sparse_steps_sql(1, 5)}\nSELECT page_id, rank FROM r5")
+
+ONE_LINK_LOG_STEP_SQL = (
+    f"WITH {DISTINCT_LINKS_CTE},\n{LINK_LOG_EDGES_CTE},\n{START_RANKS_CTE}"
+    f"{_sparse_steps_sql(1, 1)}\nSELECT page_id, rank FROM r1")
