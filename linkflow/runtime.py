@@ -8,8 +8,10 @@ stopped job costs at most one step, and the query plan of step ``k`` does not gr
 from __future__ import annotations
 
 import hashlib
+import pathlib
 import tempfile
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,9 +92,18 @@ def input_fingerprint(spark: SparkSession, *dfs: DataFrame) -> str:
     return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
 
 
+@lru_cache(maxsize=1)
+def code_digest() -> str:
+    """A digest of this library's source, so results written by other code are never resumed."""
+    digest = hashlib.sha1()
+    for path in sorted(pathlib.Path(__file__).parent.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:10]
+
+
 def job_dir(spark: SparkSession, job: str, key: str) -> str:
-    """The folder of one job run, stable across restarts for the same job and key."""
-    return f"{work_root(spark)}/linkflow-jobs/{job}-{key}"
+    """The folder of one job run, stable across restarts for the same job, key and library code."""
+    return f"{work_root(spark)}/linkflow-jobs/{job}-{key}-{code_digest()}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
