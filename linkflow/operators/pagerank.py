@@ -24,12 +24,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkflow.operators import skew
-from linkflow.runtime import latest_committed, new_attempt_dir, shuffle_partitions, write_table
+from linkflow.runtime import (is_committed, latest_committed, list_dirs, new_attempt_dir,
+                              shuffle_partitions, write_table)
 
 DAMPING = 0.85
 BASE = 0.15
@@ -97,14 +99,19 @@ def prepare_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
     cols = salt_cols or edges.columns
     base = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"),
                         F.xxhash64(*[F.col(c) for c in cols]).alias("_h"))
+    if persist:
+        # Both the degrees and the salted edges read the input once, through this cache.
+        base = base.persist(StorageLevel.MEMORY_AND_DISK)
     degrees = base.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
     if persist:
-        degrees = degrees.persist()
+        degrees = degrees.persist(StorageLevel.MEMORY_AND_DISK)
     hot = skew.plan_hot_keys(degrees, "src", "d")
     salted = skew.salt_big_side(base, "src", hot, ["_h"]).select("src", "_salt", "dst")
     salted = salted.repartition(shuffle_partitions(spark), "src", "_salt")
     if persist:
-        salted = salted.persist()
+        salted = salted.persist(StorageLevel.MEMORY_AND_DISK)
+        salted.count()
+        base.unpersist()
     return EdgeGraph(salted, degrees, hot)
 
 
@@ -133,7 +140,6 @@ def read_ranks(spark: SparkSession, path: str) -> DataFrame:
 
 def step_path(run_dir: str, step: int) -> str | None:
     """Folder of the committed result of ``step`` in ``run_dir``, if any."""
-    from linkflow.runtime import list_dirs, is_committed
     spark = SparkSession.getActiveSession()
     prefix = f"step-{step:05d}."
     for name in sorted(list_dirs(spark, run_dir)):
@@ -142,8 +148,7 @@ def step_path(run_dir: str, step: int) -> str | None:
     return None
 
 
-def iterate(spark: SparkSession, step, start: DataFrame, steps: int, run_dir: str,
-            extra_cols: T.StructType | None = None) -> DataFrame:
+def iterate(spark: SparkSession, step, start: DataFrame, steps: int, run_dir: str) -> DataFrame:
     """Apply ``step`` (ranks -> ranks) ``steps`` times, writing each result under ``run_dir``.
 
     A rerun with the same ``run_dir`` resumes after the last committed step. With ``steps == 0``
