@@ -25,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,6 +71,25 @@ def dense_step(pages: DataFrame, ranks: DataFrame, damping: float = DAMPING, bas
     return _densify(pages, _sum_shares(_shares(pages, ranks)), damping, base)
 
 
+def dense_step_with_change(pages: DataFrame, ranks: DataFrame, damping: float = DAMPING,
+                           base: float = BASE) -> DataFrame:
+    """One dense step that also reports each page's change: (page_id, rank, delta).
+
+    The ranks meet the pages in one left join whose result feeds both the shares and the
+    previous rank, so the change costs no second join. A page without a previous rank has an
+    infinite change.
+    """
+    joined = pages.join(ranks, "page_id", "left")
+    sent = joined.where(F.col("rank").isNotNull()).select(
+        F.explode("destinations").alias("_dst"), F.size("destinations").alias("_d"), "rank")
+    sums = _sum_shares(sent.select(F.col("_dst").alias("page_id"),
+                                   (F.col("rank") / F.col("_d")).alias("share")))
+    new_rank = F.lit(base) + F.lit(damping) * F.coalesce(F.col("_sum"), F.lit(0.0))
+    out = joined.select("page_id", F.col("rank").alias("_prev")).join(sums, "page_id", "left")
+    return out.select("page_id", new_rank.alias("rank"),
+                      F.coalesce(F.abs(new_rank - F.col("_prev")), F.lit(float("inf"))).alias("delta"))
+
+
 @dataclass
 class EdgeGraph:
     """An edge table prepared for repeated ranking steps.
@@ -172,10 +191,11 @@ def iterate(spark: SparkSession, step, start: DataFrame, steps: int, run_dir: st
 
 def iterate_until_stable(spark: SparkSession, step, start: DataFrame, tolerance: float,
                          max_steps: int, run_dir: str) -> tuple[DataFrame, int]:
-    """Apply ``step`` until the largest absolute rank change of a step is below ``tolerance``.
+    """Apply ``step`` (ranks -> (page_id, rank, delta)) until the largest change of a step is
+    below ``tolerance`` or ``max_steps`` steps have run.
 
-    Every step writes (page_id, rank, delta); a page without a previous rank counts as an infinite
-    change. Returns the last ranks and the number of steps run. Resumes like ``iterate``.
+    Every step is written under ``run_dir``; its largest change is observed while it is written,
+    so a step costs one job. Returns the last ranks and the number of steps run; a rerun resumes.
     """
     schema = T.StructType(RANKS.fields + [T.StructField("delta", T.DoubleType())])
     done = latest_committed(spark, run_dir, "step-")
@@ -186,17 +206,12 @@ def iterate_until_stable(spark: SparkSession, step, start: DataFrame, tolerance:
         last_delta = table.agg(F.max("delta")).first()[0]
         ranks = table.select("page_id", "rank")
     while current < max_steps and not (last_delta is not None and last_delta < tolerance):
-        nxt = step(ranks)
-        prev = ranks.select("page_id", F.col("rank").alias("_prev"))
-        with_delta = nxt.join(prev, "page_id", "left").select(
-            "page_id", "rank",
-            F.coalesce(F.abs(F.col("rank") - F.col("_prev")), F.lit(float("inf"))).alias("delta"))
         out = new_attempt_dir(run_dir, f"step-{current + 1:05d}")
-        write_table(with_delta, out)
+        watch = Observation(f"delta-{current + 1}")
+        write_table(step(ranks).observe(watch, F.max("delta").alias("max_delta")), out)
         current += 1
-        table = spark.read.schema(schema).parquet(out)
-        last_delta = table.agg(F.max("delta")).first()[0]
+        last_delta = watch.get.get("max_delta")
         if last_delta is None:
             last_delta = 0.0
-        ranks = table.select("page_id", "rank")
+        ranks = spark.read.schema(schema).parquet(out).select("page_id", "rank")
     return ranks, current

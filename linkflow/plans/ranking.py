@@ -125,7 +125,7 @@ def pagerank_until_converged(spark: SparkSession, data_dir: str, tolerance: floa
     pages = persisted_graph(crawl.current_pages(web))
     try:
         ranks, steps = pagerank.iterate_until_stable(
-            spark, lambda r: pagerank.dense_step(pages, r), crawl.validated_ranks(raw_ranks),
+            spark, lambda r: pagerank.dense_step_with_change(pages, r), crawl.validated_ranks(raw_ranks),
             tolerance, max_steps, run_dir)
     finally:
         pages.unpersist()
@@ -208,7 +208,7 @@ START_RANKS_CTE = """r0 AS (
 LINKS_OF_CURRENT_PAGES_CTE = """e AS (SELECT page_id AS src, unnest(destinations) AS dst, len(destinations) AS d FROM g)"""
 
 
-def _sparse_steps_sql(first: int, last: int, name: str = "r", start: str = "r0") -> str:
+def sparse_steps_sql(first: int, last: int, name: str = "r", start: str = "r0") -> str:
     """CTEs {name}{first}..{name}{last}, each one sparse step from the one before ({start} first)."""
     def prev(s: int) -> str:
         return start if s == 1 else f"{name}{s - 1}"
@@ -218,7 +218,7 @@ def _sparse_steps_sql(first: int, last: int, name: str = "r", start: str = "r0")
   FROM e JOIN {prev(s)} r ON r.page_id = e.src GROUP BY e.dst)""" for s in range(first, last + 1))
 
 
-def _dense_steps_sql(first: int, last: int, name: str = "r", start: str = "r0") -> str:
+def dense_steps_sql(first: int, last: int, name: str = "r", start: str = "r0") -> str:
     """CTEs {name}{first}..{name}{last}, each one dense step over g from the one before."""
     def prev(s: int) -> str:
         return start if s == 1 else f"{name}{s - 1}"
@@ -241,12 +241,12 @@ COMPARE_SQL_TEMPLATE = """SELECT coalesce(x.page_id, y.page_id) AS page_id, x.ra
        WHEN x.page_id IS NOT NULL THEN 'missing' ELSE 'unexpected' END AS status
 FROM {expected} x FULL OUTER JOIN {actual} y ON x.page_id = y.page_id"""
 
-SPARSE_FIVE_STEPS_CTE = f"WITH {CURRENT_PAGES_CTE},\n{START_RANKS_CTE},\n{LINKS_OF_CURRENT_PAGES_CTE}{_sparse_steps_sql(1, 5)}"
+SPARSE_FIVE_STEPS_CTE = f"WITH {CURRENT_PAGES_CTE},\n{START_RANKS_CTE},\n{LINKS_OF_CURRENT_PAGES_CTE}{sparse_steps_sql(1, 5)}"
 
 CRAWL_SPARSE_PAGERANK_SQL = SPARSE_FIVE_STEPS_CTE + "\nSELECT page_id, rank FROM r5"
 
 CRAWL_DENSE_PAGERANK_SQL = (f"WITH {CURRENT_PAGES_CTE},\n{START_RANKS_CTE},\n{LINKS_OF_CURRENT_PAGES_CTE}"
-                            f"{_dense_steps_sql(1, 5)}\nSELECT page_id, rank FROM r5")
+                            f"{dense_steps_sql(1, 5)}\nSELECT page_id, rank FROM r5")
 
 TOP_TEN_AFTER_FIVE_SPARSE_STEPS_SQL = SPARSE_FIVE_STEPS_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY rank DESC, page_id) AS INTEGER) AS position, page_id, rank
@@ -258,7 +258,7 @@ RANK_MASS_PER_SPARSE_STEP_SQL = SPARSE_FIVE_STEPS_CTE + "\n" + "\nUNION ALL\n".j
 
 SPARSE_AGAINST_DENSE_SQL = (
     f"WITH {CURRENT_PAGES_CTE},\n{START_RANKS_CTE},\n{LINKS_OF_CURRENT_PAGES_CTE}"
-    + _sparse_steps_sql(1, 5, "s") + _dense_steps_sql(1, 5, "d")
+    + sparse_steps_sql(1, 5, "s") + dense_steps_sql(1, 5, "d")
     + "\n" + COMPARE_SQL_TEMPLATE.format(expected="d5", actual="s5"))
 
 RANK_BY_HOST_SQL = SPARSE_FIVE_STEPS_CTE + r"""
@@ -269,13 +269,13 @@ SELECT lower(regexp_replace(split_part(
 FROM r5 JOIN g ON g.page_id = r5.page_id GROUP BY 1"""
 
 ONE_SPARSE_STEP_SQL = (f"WITH {CURRENT_PAGES_CTE},\n{START_RANKS_CTE},\n{LINKS_OF_CURRENT_PAGES_CTE}"
-                       f"{_sparse_steps_sql(1, 1)}\nSELECT page_id, rank FROM r1")
+                       f"{sparse_steps_sql(1, 1)}\nSELECT page_id, rank FROM r1")
 
 RESUME_FROM_LAST_RUN_SQL = (
     f"WITH {CURRENT_PAGES_CTE},\n"
     "r0 AS (SELECT DISTINCT ON (page_id) page_id, rank FROM rank_snapshots\n"
     "  WHERE run_id = (SELECT max(run_id) FROM rank_snapshots) AND CAST(rank AS VARCHAR) NOT IN ('nan', '-nan')),\n"
-    f"{LINKS_OF_CURRENT_PAGES_CTE}{_sparse_steps_sql(1, 3)}\nSELECT page_id, rank FROM r3")
+    f"{LINKS_OF_CURRENT_PAGES_CTE}{sparse_steps_sql(1, 3)}\nSELECT page_id, rank FROM r3")
 
 DISTINCT_LINKS_CTE = "l AS (SELECT DISTINCT src, dst, found_at, anchor FROM page_links)"
 
@@ -284,8 +284,8 @@ LINK_LOG_EDGES_CTE = "e AS (SELECT l.src, l.dst, count(*) OVER (PARTITION BY l.s
 LINK_LOG_SPARSE_PAGERANK_SQL = (
     f"WITH {DISTINCT_LINKS_CTE},\n{LINK_LOG_EDGES_CTE},\n"
     "r0 AS (SELECT src AS page_id, 1.0::DOUBLE AS rank FROM l UNION SELECT dst, 1.0::DOUBLE FROM l)"
-    f"{_sparse_steps_sql(1, 5)}\nSELECT page_id, rank FROM r5")
+    f"{sparse_steps_sql(1, 5)}\nSELECT page_id, rank FROM r5")
 
 ONE_LINK_LOG_STEP_SQL = (
     f"WITH {DISTINCT_LINKS_CTE},\n{LINK_LOG_EDGES_CTE},\n{START_RANKS_CTE}"
-    f"{_sparse_steps_sql(1, 1)}\nSELECT page_id, rank FROM r1")
+    f"{sparse_steps_sql(1, 1)}\nSELECT page_id, rank FROM r1")

@@ -107,7 +107,7 @@ def test_until_stable_reaches_the_fixed_point(spark):
     pages = spark.createDataFrame([(0, [1]), (1, [0])], "page_id long, destinations array<long>")
     ranks = spark.createDataFrame([(0, 5.0)], "page_id long, rank double")
     final, steps = pagerank.iterate_until_stable(
-        spark, lambda r: pagerank.dense_step(pages, r), ranks, 1e-6, 400, fresh_dir(spark, "test-stable"))
+        spark, lambda r: pagerank.dense_step_with_change(pages, r), ranks, 1e-6, 400, fresh_dir(spark, "test-stable"))
     assert as_dict(final) == pytest.approx({0: 1.0, 1: 1.0}, rel=1e-5)
     assert 50 < steps < 400
 
