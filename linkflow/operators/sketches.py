@@ -45,7 +45,7 @@ def heavy_targets(links: DataFrame, share: float = 0.005, floor_share: float = 0
     1. L, the number of distinct rows, is estimated with HyperLogLog over a row hash.
     2. A sample of about ``sample_rows`` raw rows counts targets; every target with at least
        three quarters of ``floor_share`` of the sample becomes a candidate. The candidate list is
-       bounded by ``1 / candidate_share`` rows and is broadcast.
+       bounded by about ``1 / candidate_share`` rows (about 333) and is broadcast.
     3. The distinct rows of the candidates are counted exactly; the cut sits halfway between the
        two shares, so the error of the L estimate cannot move a page across either bound.
     """
@@ -58,8 +58,10 @@ def heavy_targets(links: DataFrame, share: float = 0.005, floor_share: float = 0
     fraction = min(1.0, sample_rows / raw_rows)
     sample = links.sample(False, fraction, seed) if fraction < 1.0 else links
     candidate_share = 0.75 * floor_share
+    # The expected sample size stands in for the drawn one; at a million rows they differ by
+    # about 0.1%, far inside the gap between the candidate share and the floor share.
+    sample_total = fraction * raw_rows
     sampled = sample.groupBy("dst").agg(F.count(F.lit(1)).alias("_n"))
-    sample_total = sampled.agg(F.sum("_n")).first()[0] or 0
     candidates = sampled.where(F.col("_n") >= F.lit(candidate_share * sample_total)).select("dst")
     exact = (links.join(F.broadcast(candidates), "dst", "left_semi").dropDuplicates(cols)
              .groupBy("dst").agg(F.count(F.lit(1)).alias("links_est")))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkflow.functions.urls import url_host
 from linkflow.operators import crawl, graph, sketches
 from linkflow.plans.ranking import (CURRENT_PAGES_CTE, DISTINCT_LINKS_CTE, START_RANKS_CTE, STEPS,
                                     crawl_graph, crawl_pagerank, start_ranks)
@@ -106,6 +107,22 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.quantiles(crawl_pagerank(spark, data_dir, STEPS), "rank", [0.01, 0.25, 0.5, 0.75, 0.99])
 
 
+def host_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src_host, dst_host, links): links between web hosts of the current crawl.
+
+    The linking page's host is attached before its list is exploded, so no join is needed on the
+    source side. Links are pre-aggregated to (src_host, dst) before the one join that maps targets
+    to hosts, so a page that receives a large share of all links brings at most one row per
+    linking host to that join. Targets that are not current pages have a null dst_host.
+    """
+    current = crawl_graph(spark, data_dir)
+    per_target = current.select(url_host("url").alias("src_host"), F.explode("destinations").alias("dst")) \
+        .groupBy("src_host", "dst").agg(F.count(F.lit(1)).alias("_n"))
+    hosts = current.select(F.col("page_id").alias("dst"), url_host("url").alias("dst_host"))
+    return per_target.join(hosts, "dst", "left").groupBy("src_host", "dst_host").agg(
+        F.sum("_n").alias("links"))
+
+
 # Reference SQL (DuckDB dialect, tables as views of the same names) stating what the reports
 # return; tests compare the reports with it.
 
@@ -159,3 +176,12 @@ SELECT page_id, CAST(len(destinations) AS INTEGER) AS out_degree,
        CAST(len(list_filter(destinations, lambda x: x = page_id)) AS INTEGER) AS self_links,
        CAST(len(destinations) - len(list_distinct(destinations)) AS INTEGER) AS repeats
 FROM g WHERE len(destinations) > 0"""
+
+HOST_OF_URL_SQL = r"""lower(regexp_replace(split_part(
+         CASE WHEN strpos({u}, '://') > 0 THEN substr({u}, strpos({u}, '://') + 3) ELSE {u} END,
+         '/', 1), '^\s+|\s+$', '', 'g'))"""
+
+LINKS_BETWEEN_HOSTS_SQL = f"""WITH {CURRENT_PAGES_CTE},
+e AS (SELECT {HOST_OF_URL_SQL.format(u="g.url")} AS src_host, unnest(g.destinations) AS dst FROM g),
+h AS (SELECT page_id, {HOST_OF_URL_SQL.format(u="url")} AS dst_host FROM g)
+SELECT e.src_host, h.dst_host, count(*) AS links FROM e LEFT JOIN h ON h.page_id = e.dst GROUP BY 1, 2"""
