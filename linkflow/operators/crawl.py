@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.functions.urls import strip_spaces
+from linkflow.operators import skew
 
 def empty_links() -> Column:
     """An empty ARRAY<BIGINT> literal."""
@@ -69,9 +70,16 @@ def validated_ranks(page_ranks: DataFrame) -> DataFrame:
 
 
 def quarantined_ranks(page_ranks: DataFrame) -> DataFrame:
-    """Start-rank rows a ranking run must not use, with the reason: a repeated page_id or a null rank."""
+    """Start-rank rows a ranking run must not use, with the reason: a repeated page_id or a null rank.
+
+    Every row meets its page_id's row count through a salted join: an id repeated in a large
+    share of all rows is spread over several tasks instead of one.
+    """
     counts = page_ranks.groupBy("page_id").agg(F.count(F.lit(1)).alias("n"))
-    tagged = page_ranks.join(counts, "page_id")
+    hot = skew.plan_hot_keys(counts, "page_id", "n")
+    rows = skew.salt_big_side(page_ranks.withColumn("_row", F.monotonically_increasing_id()),
+                              "page_id", hot, ["_row"])
+    tagged = rows.join(skew.salt_small_side(counts, "page_id", hot), ["page_id", "_salt"])
     reason = (F.when(F.col("n") > 1, F.lit("repeated_page_id"))
               .when(F.col("rank").isNull(), F.lit("null_rank")))
     return tagged.select("page_id", "rank", reason.alias("reason")).where(F.col("reason").isNotNull())

@@ -99,12 +99,15 @@ def dangling_pages(latest_raw: DataFrame) -> DataFrame:
 
 
 def unknown_targets(pages: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """(page_id, links, sources) for list targets that are not in ``known_ids`` (column page_id)."""
-    edges = edge_list(pages)
-    unknown = edges.join(known_ids.select(F.col("page_id").alias("dst")).distinct(), "dst", "left_anti")
-    pairs = unknown.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("_n"))
-    return pairs.groupBy(F.col("dst").alias("page_id")).agg(
-        F.sum("_n").alias("links"), F.count(F.lit(1)).alias("sources"))
+    """(page_id, links, sources) for list targets that are not in ``known_ids`` (column page_id).
+
+    Links are first counted per target in two aggregation levels, so the membership test joins
+    one row per target: a target that receives a large share of all links never meets the id
+    table as one huge key.
+    """
+    per_target = in_degree(edge_list(pages)).withColumnRenamed("in_links", "links")
+    known = known_ids.select("page_id").distinct()
+    return per_target.join(known, "page_id", "left_anti").select("page_id", "links", "sources")
 
 
 def link_quality(pages: DataFrame) -> DataFrame:
