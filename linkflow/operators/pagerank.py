@@ -96,12 +96,13 @@ class EdgeGraph:
 
     ``edges``: (src, _salt, dst), hash-partitioned on (src, _salt) and persisted.
     ``degrees``: (src, d) links per source page.
-    ``hot``: (src, _salts) for the sources split over several salt buckets (bounded, broadcast).
+    ``hot``: (src, _salts) for the sources split over several salt buckets (bounded, broadcast),
+    or None when no source is large enough to split.
     """
 
     edges: DataFrame
     degrees: DataFrame
-    hot: DataFrame
+    hot: DataFrame | None
 
     def unpersist(self) -> None:
         self.edges.unpersist()
@@ -124,8 +125,11 @@ def prepare_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
     degrees = base.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
     if persist:
         degrees = degrees.persist(StorageLevel.MEMORY_AND_DISK)
-    hot = skew.plan_hot_keys(degrees, "src", "d")
-    salted = skew.salt_big_side(base, "src", hot, ["_h"]).select("src", "_salt", "dst")
+    hot = skew.resolve_hot_keys(skew.plan_hot_keys(degrees, "src", "d"))
+    if hot is None:
+        salted = base.select("src", F.lit(0).alias("_salt"), "dst")
+    else:
+        salted = skew.salt_big_side(base, "src", hot, ["_h"]).select("src", "_salt", "dst")
     salted = salted.repartition(shuffle_partitions(spark), "src", "_salt")
     if persist:
         salted = salted.persist(StorageLevel.MEMORY_AND_DISK)
@@ -137,7 +141,10 @@ def prepare_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
 def _edge_sums(graph: EdgeGraph, ranks: DataFrame) -> DataFrame:
     shares = graph.degrees.join(ranks.withColumnRenamed("page_id", "src"), "src", "inner").select(
         "src", (F.col("rank") / F.col("d")).alias("share"))
-    shares = skew.salt_small_side(shares, "src", graph.hot)
+    if graph.hot is None:
+        shares = shares.withColumn("_salt", F.lit(0))
+    else:
+        shares = skew.salt_small_side(shares, "src", graph.hot)
     joined = graph.edges.join(shares, ["src", "_salt"], "inner")
     return joined.groupBy(F.col("dst").alias("page_id")).agg(F.sum("share").alias("_sum"))
 
