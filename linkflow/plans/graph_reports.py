@@ -123,7 +123,7 @@ def host_links(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_n").alias("links"))
 
 
-# Reference SQL (DuckDB dialect, tables as views of the same names) stating what the reports
+# Result SQL (DuckDB dialect, tables as views of the same names) stating what the reports
 # return; tests compare the reports with it.
 
 OUT_DEGREE_SQL = f"""WITH {CURRENT_PAGES_CTE}

@@ -193,7 +193,7 @@ def graph_of_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.build_adjacency(crawl.distinct_links(read_page_links(spark, data_dir)))
 
 
-# Reference SQL (DuckDB dialect, tables as views of the same names) stating what the ranking
+# Result SQL (DuckDB dialect, tables as views of the same names) stating what the ranking
 # queries return; tests compare the jobs with it.
 
 CURRENT_PAGES_CTE = """g AS (

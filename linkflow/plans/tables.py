@@ -103,7 +103,7 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.run_summary(read_rank_snapshots(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, tables as views of the same names) stating what the table jobs
+# Result SQL (DuckDB dialect, tables as views of the same names) stating what the table jobs
 # return; tests compare the jobs with it.
 
 DISTINCT_CRAWLS_SQL = "SELECT DISTINCT ON (page_id, crawled_at) page_id, url, crawled_at, status, destinations FROM web_pages"

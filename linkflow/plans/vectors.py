@@ -64,7 +64,7 @@ def drop_multiples(spark: SparkSession, data_dir: str) -> DataFrame:
     return primes.drop_multiples(read_number_vectors(spark, data_dir), "idx", DIVISORS)
 
 
-# Reference SQL (DuckDB dialect, tables as views of the same names) stating what the vector
+# Result SQL (DuckDB dialect, tables as views of the same names) stating what the vector
 # queries return; tests compare the queries with it.
 
 INT_TOTAL_SQL = "SELECT CAST(coalesce(sum(int_value), 0) AS BIGINT) AS total FROM number_vectors"

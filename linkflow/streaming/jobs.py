@@ -206,7 +206,7 @@ def _or_zero(result: DataFrame, zero: DataFrame) -> DataFrame:
     return result if result.take(1) else zero
 
 
-# Reference SQL (DuckDB dialect, tables as views of the same names) for the final state of each
+# Result SQL (DuckDB dialect, tables as views of the same names) for the final state of each
 # stream once every row has arrived; tests compare the streams with it.
 
 FINAL_IN_DEGREE_SQL = """SELECT dst AS page_id, count(*) AS in_links
