@@ -126,3 +126,25 @@ def test_build_adjacency_round_trip(spark):
     assert adj == {1: [2, 3, 3], 2: [2], 3: [], 4: [1]}
     back = graph.edge_list(graph.build_adjacency(edges).withColumnRenamed("page_id", "page_id"))
     assert sorted((r.src, r.dst) for r in back.collect()) == sorted([(1, 3), (1, 2), (1, 3), (2, 2), (4, 1)])
+
+
+def test_hot_paths_give_the_same_answers(spark, monkeypatch):
+    # A tiny bucket size makes the page with most rows "hot", as a real hub would be at scale.
+    from linkflow.operators import crawl, skew
+    monkeypatch.setattr(skew, "MIN_BUCKET_ROWS", 1)
+    rows = [(0, i % 11) for i in range(400)] + [(1, 0), (2, 3), (3, 0)]
+    edges = spark.createDataFrame(rows, "src long, dst long").withColumn("n", F.monotonically_increasing_id())
+    prepared = pagerank.prepare_edges(edges, salt_cols=["n"])
+    try:
+        assert prepared.hot is not None and prepared.hot.first()["src"] == 0
+        assert prepared.edges.where("src = 0").select("_salt").distinct().count() > 1
+        ranks = spark.createDataFrame([(0, 1.0), (1, 2.0), (2, 3.0), (3, 4.0)], "page_id long, rank double")
+        want = {d: 0.15 + 0.85 * sum(1 for i in range(400) if i % 11 == d) / 400.0 for d in range(11)}
+        want[0] += 0.85 * (2.0 + 4.0)
+        want[3] += 0.85 * 3.0
+        assert as_dict(pagerank.edge_step(prepared, ranks)) == pytest.approx(want)
+    finally:
+        prepared.unpersist()
+    start = spark.createDataFrame([(7, 1.0)] * 300 + [(8, None), (9, 2.0)], "page_id long, rank double")
+    reasons = crawl.quarantined_ranks(start).groupBy("page_id", "reason").count().collect()
+    assert sorted(tuple(r) for r in reasons) == [(7, "repeated_page_id", 300), (8, "null_rank", 1)]
