@@ -4,9 +4,9 @@ Label propagation on an undirected link table. Every document starts in a shard
 id. In each round a join counts, for every document, its neighbours per shard; a document wants the
 shard where most of them are if that cuts fewer links than staying. How many may go from one shard to
 another follows from a table of shards x shards counts, so that linked documents never outgrow a shard.
-A hash of id and round picks who goes, so no list of wishes is sorted or gathered. Half of the documents
-may move in a round, which keeps linked ones from swapping. Documents without links stay out of this;
-they fill what the others leave.
+A hash of id and round picks who goes, so no list of wishes is sorted or gathered. In a round only half of
+the documents may move, and those whose neighbours all have smaller ids, so that linked ones seldom swap.
+Documents without links stay out of this; they fill what the others leave.
 
 A last pass makes the sizes exact: shards hold equal numbers of documents, at most one apart. Rows are
 put in order of shard, with linked documents first, and the surplus at the end of a full shard fills
@@ -65,13 +65,14 @@ def propagate(links: DataFrame, limit: int, shards: int = SHARDS, rounds: int =
     if both.isEmpty():
         return placed
     for number in range(rounds):
-        near = both.join(placed.withColumnRenamed("node", "b"), "b").groupBy("a", "shard").count()
+        near = both.join(placed.withColumnRenamed("node", "b"), "b").groupBy("a", "shard").agg(
+            F.count(F.lit(1)).alias("count"), F.max("b").alias("top"))
         tie = F.struct(F.col("count").alias("n"), (-F.col("shard")).alias("low"))
-        liked = near.groupBy("a").agg(F.max(tie).alias("best"), F.map_from_entries(
+        liked = near.groupBy("a").agg(F.max(tie).alias("best"), F.max("top").alias("top"), F.map_from_entries(
             F.collect_list(F.struct("shard", "count"))).alias("counts"))  # one entry a shard at most
         voted = placed.join(liked.withColumnRenamed("a", "node"), "node", "left")
         stay = F.coalesce(F.try_element_at("counts", "shard"), F.lit(0))
-        awake = F.pmod(F.xxhash64("node", F.lit(number)), F.lit(2)) == 0
+        awake = (F.pmod(F.xxhash64("node", F.lit(number)), F.lit(2)) == 0) | (F.col("top") < F.col("node"))
         wish = F.when(awake & (F.col("best.n") > stay), (-F.col("best.low")).cast("int"))
         voted = checkpoint(voted.select("node", "shard", wish.alias("wish")))
         counts = voted.groupBy("shard", "wish").count().collect()  # at most shards x (shards + 1) rows
