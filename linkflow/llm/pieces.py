@@ -11,8 +11,8 @@ Matrices combine associatively in the (max, +) algebra: groups of ``FAN`` chunks
 by level, then the chosen states travel back down, and each chunk is traced by itself between its two
 states. No task ever holds a whole giant text until its ids become one row.
 
-A space becomes U+2581 and one leads the text. Characters without a piece are written as UTF-8 byte
-pieces, a literal U+2581 included, so decoding gives back every text exactly.
+One space leads the text. The vocabulary writes a space as U+2581; that character itself has no piece.
+Characters without a piece are written as UTF-8 byte pieces, so decoding gives back every text exactly.
 
 Defined results: null and empty texts have no pieces and decode to an empty text; repeated rows are
 encoded each; an empty table gives an empty result. ``encode`` keeps all columns and adds ``pieces``.
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,11 +37,9 @@ from linkflow.runtime import checkpoint
 
 CHUNK = 1 << 15
 FAN = 64
-CACHED_WORDS = 1_000_000
-_SPACE = "▁"
-#: Stands for a literal U+2581; a lone surrogate cannot occur in a valid text.
-_LITERAL = "\udbff"
-_UNIT = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
+CACHED_WORDS = 600_000
+#: A word with the spaces before it.
+_UNIT = re.compile(" *[^ ]+| +")
 _NONE = -np.inf
 
 
@@ -58,8 +57,8 @@ class Vocabulary(dict):
         if len(self.bytes) < 256:
             raise ValueError("the vocabulary needs a piece for every byte")
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        self.scores = {self.names[i]: (model.get_score(i), i) for i in plain}
-        if any(re.search(f"[^{_SPACE}]{_SPACE}", name) for name in self.scores):
+        self.scores = {self.names[i].replace("▁", " "): (model.get_score(i), i) for i in plain}
+        if any(re.search("[^ ] ", name) for name in self.scores):
             raise ValueError("a piece reaches over the start of a word")
         #: The score of every piece; beginnings of pieces that are none themselves cannot win.
         self.starts = {name[:n]: _NONE for name in self.scores for n in range(1, len(name))}
@@ -68,7 +67,7 @@ class Vocabulary(dict):
         self.fallback = min(score for score, _ in self.scores.values()) - 10
         self.raw = [b""] * len(self.names)
         for i in plain:
-            self.raw[i] = self.names[i].replace(_SPACE, " ").encode()
+            self.raw[i] = self.names[i].replace("▁", " ").encode()
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
         self.cached = cached
@@ -82,22 +81,26 @@ class Vocabulary(dict):
     def best(self, text: str, start: int = 0, size: int | None = None) -> tuple[list[float], list[int]]:
         """For every position, the best score of a path from ``start`` whose pieces all begin before
         ``size``, and where the last of them begins."""
-        size = len(text) if size is None else size
-        score, back = [_NONE] * (len(text) + 1), [-1] * (len(text) + 1)
+        size, length = len(text) if size is None else size, len(text)
+        score, back = [_NONE] * (length + 1), [-1] * (length + 1)
         score[start] = 0.0
-        starts = self.starts
+        gain_of, none = self.starts.get, _NONE
         for i in range(start, size):
             here = score[i]
-            if here == _NONE:
+            if here == none:
                 continue
-            for end in range(i + 1, len(text) + 1):
-                gain = starts.get(text[i:end])
-                if gain is None:  # no piece begins like this
-                    break
+            end = i + 1
+            gain = gain_of(text[i])
+            if gain is None or gain == none:  # no piece for this character
+                if here + self.fallback > score[end]:
+                    score[end], back[end] = here + self.fallback, i
+            while gain is not None:  # until no piece begins like this
                 if here + gain > score[end]:
                     score[end], back[end] = here + gain, i
-            if text[i] not in self.scores and here + self.fallback > score[i + 1]:
-                score[i + 1], back[i + 1] = here + self.fallback, i
+                end += 1
+                if end > length:
+                    break
+                gain = gain_of(text[i:end])
         return score, back
 
     def cut(self, text: str, start: int = 0, end: int | None = None, size: int | None = None) -> list[str]:
@@ -116,12 +119,12 @@ class Vocabulary(dict):
             if found:
                 out.append(found[1])
             else:
-                out.extend(self.bytes[b] for b in piece.replace(_LITERAL, _SPACE).encode("utf-8", "replace"))
-        return np.array(out, dtype=np.int32).tobytes()
+                out.extend(self.bytes[b] for b in piece.encode("utf-8", "replace"))
+        return array("i", out).tobytes()
 
-    def encode(self, stream: str) -> bytes:
-        """Ids, as 32-bit integers, of a text in which U+2581 stands for spaces."""
-        return b"".join(map(self.__getitem__, _UNIT.findall(stream)))
+    def encode(self, text: str) -> bytes:
+        """Ids, as 32-bit integers, of a text that begins at the start of a word."""
+        return b"".join(map(self.__getitem__, _UNIT.findall(text)))
 
     def transfer(self, chunk: str, size: int) -> np.ndarray:
         """Best scores from every entry state to every exit state of a chunk of ``size`` characters;
@@ -156,14 +159,10 @@ class Vocabulary(dict):
 
 def _borders(chunk: str, size: int) -> tuple[int, int] | None:
     """The first and the last start of a word inside a chunk, if it has any."""
-    starts = [m.end() - 1 for m in re.finditer(f"[^{_SPACE}]{_SPACE}", chunk[:size])]
+    starts = [m.end() - 1 for m in re.finditer("[^ ] ", chunk[:size])]
     return (starts[0], starts[-1]) if starts else None
 
 
-def _stream(text: str) -> str:
-    return text.replace(_SPACE, _LITERAL).replace(" ", _SPACE)
-
-
 @lru_cache(maxsize=2)
 def vocabulary(model_file: str) -> Vocabulary:
     """The vocabulary of ``model_file``, loaded once per Python process."""
@@ -183,8 +182,8 @@ def _encode_text(model_file: str):
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
         words = vocabulary(model_file)
-        return _lists([words.encode(_stream(" " + t)) if t else b"" for t in texts.to_pylist()])
-    return encoded
+        return _lists([words.encode(" " + t) if t else b"" for t in texts.to_pylist()])
+    return encoded.asNondeterministic()  # else Spark encodes once for every use of the column
 
 
 def through(product: np.ndarray, matrix: np.ndarray) -> np.ndarray:
@@ -210,12 +209,12 @@ def _giant_pieces(giant: DataFrame, model_file: str, chunk: int) -> DataFrame:
 
     def matrices(texts: pa.Array, sizes: pa.Array) -> pa.Array:
         words = vocabulary(model_file)
-        return pa.array([words.transfer(_stream(t), n).ravel().tolist()
+        return pa.array([words.transfer(t, n).ravel().tolist()
                          for t, n in zip(texts.to_pylist(), sizes.to_pylist())], pa.list_(pa.float64()))
 
     def traces(texts: pa.Array, sizes: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
         words = vocabulary(model_file)
-        return _lists([words.trace(_stream(t), n, a, b) for t, n, a, b in
+        return _lists([words.trace(t, n, a, b) for t, n, a, b in
                        zip(*(x.to_pylist() for x in (texts, sizes, entries, exits)))])
 
     def square(values) -> np.ndarray:

@@ -31,7 +31,7 @@ from linkflow.llm.tables import read_text_table
 from linkflow.runtime import fresh_dir
 
 END_ID = 1
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 _TAIL = b".,!?;:"
 _READ = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
 
