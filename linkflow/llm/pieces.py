@@ -33,20 +33,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.llm.tables import read_text_table
+from linkflow.llm.word_cache import WordCache
 from linkflow.runtime import checkpoint
 
 CHUNK = 1 << 15
 FAN = 64
-CACHED_WORDS = 600_000
 #: A word with the spaces before it.
 _UNIT = re.compile(" *[^ ]+| +")
 _NONE = -np.inf
 
 
-class Vocabulary(dict):
+class Vocabulary(WordCache):
     """Pieces and scores of a SentencePiece model file; as a mapping, the ids of a word's best cut."""
 
-    def __init__(self, model_file: str, cached: int = CACHED_WORDS):
+    def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
 
         super().__init__()
@@ -70,13 +70,9 @@ class Vocabulary(dict):
             self.raw[i] = self.names[i].replace("▁", " ").encode()
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
-        self.cached = cached
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.ids(self.cut(word))
-        if len(self) < self.cached and len(word) <= 4 * self.reach:
-            self[word] = ids
-        return ids
+    def compute(self, word: str) -> bytes:
+        return self.ids(self.cut(word))
 
     def best(self, text: str, start: int = 0, size: int | None = None) -> tuple[list[float], list[int]]:
         """For every position, the best score of a path from ``start`` whose pieces all begin before

@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 
 from linkflow.llm.record_files import read_records, write_records
 from linkflow.llm.tables import read_text_table
+from linkflow.llm.word_cache import WordCache
 from linkflow.runtime import fresh_dir
 
 END_ID = 1
-CACHED_WORDS = 300_000
 _TAIL = b".,!?;:"
 _READ = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("ids_crc32", pa.int64())])
 
@@ -58,7 +58,7 @@ def unframed(data: bytes) -> Iterator[bytes]:
         at += size + 16
 
 
-class WordIds(dict):
+class WordIds(WordCache):
     """Token ids, as packed integers, of the words a process has seen.
 
     For tokenizers that drop white space and letter case: words then never share a token, and neither
@@ -75,14 +75,11 @@ class WordIds(dict):
     def pack(self, ids: list[int]) -> bytes:
         return np.array(ids, dtype=f"<u{self.width}").tobytes()
 
-    def __missing__(self, word: bytes) -> bytes:
+    def compute(self, word: bytes) -> bytes:
         core = word.rstrip(_TAIL)
         if core != word and core[-1:].isalnum():
             return self[core] + self[word[len(core):]]
-        ids = self.pack(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
-        if len(self) < CACHED_WORDS and len(word) < 64:
-            self[word] = ids
-        return ids
+        return self.pack(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> bytes:
         raw = (text or "").encode("utf-8", "replace")
