@@ -46,6 +46,8 @@ _NONE = -np.inf
 class Vocabulary(WordCache):
     """Pieces and scores of a SentencePiece model file; as a mapping, the ids of a word's best cut."""
 
+    limit = 350_000
+
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
 

@@ -64,6 +64,8 @@ class WordIds(WordCache):
     For tokenizers that drop white space and letter case: words then never share a token, and neither
     do a letter or digit and the punctuation behind it."""
 
+    limit = 500_000
+
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
