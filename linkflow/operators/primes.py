@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 MIN_SEGMENT = 1 << 16
 MAX_SEGMENT = 1 << 22
-MAX_BASE_PRIMES = 5_000_000
 
 
 def drop_multiples(df: DataFrame, col: str, divisors: list[int]) -> DataFrame:
@@ -45,7 +44,6 @@ def segment_size(upper: int) -> int:
 def _sieve(base: np.ndarray, upper: int, segment: int):
     def run(batches):
         for pdf in batches:
-            found = []
             for lo in pdf["lo"].to_numpy():
                 lo = int(lo)
                 hi = min(lo + segment - 1, upper)
@@ -57,9 +55,7 @@ def _sieve(base: np.ndarray, upper: int, segment: int):
                         break
                     first = max(sq, lo + (-lo) % p)
                     keep[first - lo::p] = False
-                found.append(np.flatnonzero(keep).astype(np.int64) + lo)
-            primes_found = np.concatenate(found) if found else np.empty(0, dtype=np.int64)
-            yield pd.DataFrame({"prime": primes_found})
+                yield pd.DataFrame({"prime": np.flatnonzero(keep).astype(np.int64) + lo})
     return run
 
 
@@ -71,8 +67,6 @@ def primes(spark: SparkSession, upper: int) -> DataFrame:
     if upper < 4:
         return spark.range(2, upper + 1).select(F.col("id").alias("prime"))
     base = np.array(sorted(r[0] for r in primes(spark, math.isqrt(upper)).collect()), dtype=np.int64)
-    if len(base) > MAX_BASE_PRIMES:
-        raise ValueError("bound too large for the base primes of one task")
     segment = segment_size(upper)
     n_segments = math.ceil((upper - 1) / segment)
     slices = max(1, min(n_segments, spark.sparkContext.defaultParallelism * 4))

@@ -4,9 +4,7 @@
   error 0.5% gives estimates within 2% (four standard errors).
 * Quantiles use ``percentile_approx`` with accuracy 10,000: the returned value's rank lies within
   N / 10,000 of the requested one, ten times inside a 0.001 * N budget.
-* Heavy targets use sample-then-verify: a row sample of bounded size nominates candidate pages
-  (at most ``1 / candidate_share`` of them), and only the candidates' rows are counted exactly.
-  No per-page count of the whole table is built.
+* Heavy targets are counted over the distinct rows, whatever the table's size.
 """
 
 from __future__ import annotations
@@ -14,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkflow.runtime import checkpoint
+
 DISTINCT_RSD = 0.005
 QUANTILE_ACCURACY = 10_000
-SAMPLE_ROWS = 1_000_000
 
 
 def distinct_estimates(df: DataFrame, cols: dict[str, str], rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -37,33 +36,14 @@ def quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int = QUANT
     return zipped.select(F.col("z.q").alias("q"), F.col("z.value").alias("value"))
 
 
-def heavy_targets(links: DataFrame, share: float = 0.005, floor_share: float = 0.004,
-                  sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> DataFrame:
+def heavy_targets(links: DataFrame, share: float = 0.005, floor_share: float = 0.004) -> DataFrame:
     """(page_id, links_est): pages that are the dst of at least ``share`` of the distinct link
     rows, and none below ``floor_share``.
 
-    1. L, the number of distinct rows, is estimated with HyperLogLog over a row hash.
-    2. A sample of about ``sample_rows`` raw rows counts targets; every target with at least
-       three quarters of ``floor_share`` of the sample becomes a candidate. The candidate list is
-       bounded by about ``1 / candidate_share`` rows (about 333) and is broadcast.
-    3. The distinct rows of the candidates are counted exactly; the cut sits halfway between the
-       two shares, so the error of the L estimate cannot move a page across either bound.
+    Copies are dropped first, so they neither hide nor lift a page; the distinct rows are then counted
+    per page. One row per linked page is kept to compare it with the total.
     """
-    cols = links.columns
-    row_hash = F.xxhash64(*[F.col(c) for c in cols])
-    raw_rows = links.count()
-    if raw_rows == 0:
-        return links.select(F.col("dst").alias("page_id"), F.lit(0).cast("bigint").alias("links_est")).limit(0)
-    distinct_rows = links.agg(F.approx_count_distinct(row_hash, DISTINCT_RSD)).first()[0]
-    fraction = min(1.0, sample_rows / raw_rows)
-    sample = links.sample(False, fraction, seed) if fraction < 1.0 else links
-    candidate_share = 0.75 * floor_share
-    # The expected sample size stands in for the drawn one; at a million rows they differ by
-    # about 0.1%, far inside the gap between the candidate share and the floor share.
-    sample_total = fraction * raw_rows
-    sampled = sample.groupBy("dst").agg(F.count(F.lit(1)).alias("_n"))
-    candidates = sampled.where(F.col("_n") >= F.lit(candidate_share * sample_total)).select("dst")
-    exact = (links.join(F.broadcast(candidates), "dst", "left_semi").dropDuplicates(cols)
-             .groupBy("dst").agg(F.count(F.lit(1)).alias("links_est")))
-    cut = 0.5 * (share + floor_share) * distinct_rows
-    return exact.where(F.col("links_est") >= F.lit(cut)).select(F.col("dst").alias("page_id"), "links_est")
+    counts = checkpoint(links.dropDuplicates().groupBy("dst").agg(F.count(F.lit(1)).alias("links_est")))
+    total = counts.agg(F.sum("links_est")).first()[0] or 0
+    cut = 0.5 * (share + floor_share) * total
+    return counts.where(F.col("links_est") >= F.lit(cut)).select(F.col("dst").alias("page_id"), "links_est")

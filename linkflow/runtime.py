@@ -14,6 +14,7 @@ import uuid
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -42,9 +43,8 @@ def work_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    root = tempfile.mkdtemp(prefix="linkflow-")
-    sc.setCheckpointDir(root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="linkflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -81,15 +81,14 @@ def is_committed(spark: SparkSession, table_dir: str) -> bool:
 def input_fingerprint(spark: SparkSession, *dfs: DataFrame) -> str:
     """A digest of the files behind ``dfs`` (path, length, modification time).
 
-    Used to key a job's folder so a rerun over unchanged inputs resumes, and changed inputs start over.
+    Spark's tasks report their files, so nothing is listed on the driver. Used to key a job's folder so a rerun over unchanged inputs resumes, and changed inputs start over.
     """
-    parts = []
+    digest = hashlib.sha1()
     for df in dfs:
-        for f in sorted(df.inputFiles()):
-            fs, hpath = _jvm_path(spark, f)
-            st = fs.getFileStatus(hpath)
-            parts.append(f"{f}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(parts).encode()).hexdigest()[:16]
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+        digest.update(str(tuple(total)).encode())
+    return digest.hexdigest()[:16]
 
 
 @lru_cache(maxsize=1)

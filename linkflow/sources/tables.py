@@ -24,6 +24,14 @@ PAGE_LINKS = T.StructType([
     T.StructField("anchor", T.StringType()),
 ])
 
+LINK_ARRIVALS = T.StructType([
+    T.StructField("arrival_id", T.LongType()),
+    T.StructField("src", T.LongType()),
+    T.StructField("dst", T.LongType()),
+    T.StructField("found_at", T.TimestampType()),
+    T.StructField("arrived_at", T.TimestampType()),
+])
+
 PAGE_RANKS = T.StructType([
     T.StructField("page_id", T.LongType()),
     T.StructField("rank", T.DoubleType()),
@@ -45,6 +53,7 @@ NUMBER_VECTORS = T.StructType([
 SCHEMAS = {
     "web_pages": WEB_PAGES,
     "page_links": PAGE_LINKS,
+    "link_arrivals": LINK_ARRIVALS,
     "page_ranks": PAGE_RANKS,
     "rank_snapshots": RANK_SNAPSHOTS,
     "number_vectors": NUMBER_VECTORS,

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkflow.operators import crawl
+from linkflow.operators.vectors import as_bigint, wide_sum
 from linkflow.runtime import job_dir
 from linkflow.sources.tables import NUMBER_VECTORS, PAGE_LINKS, RANK_SNAPSHOTS, WEB_PAGES
 from linkflow.streaming import snapshots
@@ -184,14 +185,14 @@ def stream_rank_upsert(spark: SparkSession, data_dir: str, source: str | None =
 
 def stream_vector_total(spark: SparkSession, data_dir: str, source: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running exact row count and totals of a vector stream; a BIGINT overflow raises."""
+    """Running exact row count and totals of a vector stream; a total beyond BIGINT raises."""
     source = source or table_glob(data_dir, "number_vectors")
     folder = _folder(spark, "stream-vector-total", source)
     values = read_stream(spark, source, NUMBER_VECTORS, max_files_per_trigger)
     totals = values.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.coalesce(F.sum("int_value"), F.lit(0).cast("bigint")).alias("int_total"),
-        F.coalesce(F.sum("long_value"), F.lit(0).cast("bigint")).alias("long_total"))
+        as_bigint(wide_sum("long_value")).alias("long_total"))
     table = f"{folder}/table"
     _run(totals.writeStream.outputMode("complete").foreachBatch(
         snapshots.upsert_batch(table, VECTOR_TOTALS, lambda previous, batch: batch))

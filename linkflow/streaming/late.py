@@ -1,60 +1,41 @@
-"""Late-arrival report for the link log: links that arrive after the watermark has passed them.
+"""Late-arrival report: links delivered after the watermark of the link stream has passed them.
 
-Arrival order is the order in which files were added and, inside a file, the row order
-(``_metadata.file_modification_time``, ``_metadata.file_path``, ``_metadata.row_index``). The log
-is replayed as micro-batches of ``batch_rows`` rows of one file, as a file stream would deliver
-it. As in Structured Streaming, the watermark used for batch k is the largest found_at of the
-batches before k minus the allowed delay; a row of batch k is late when its found_at is below it.
+The watermark of a delivery is the greatest found_at of everything delivered before it, minus the allowed
+delay. It depends on delivery times alone, so neither the order of rows or files nor the size of the
+portions read changes which links are late.
 
-Plan: one aggregate gives the largest found_at per batch (one row per batch); a running maximum
-over those rows gives each batch's watermark; the watermarks reach the rows through a broadcast
-join whose size is the number of batches, bounded by ``max_batches``.
+Plan: one pre-aggregated row per delivery time, a running maximum over those rows, and a join that brings
+each link the watermark of its delivery.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkflow.sources.tables import PAGE_LINKS, table_path
+from linkflow.sources.tables import read_table
 
 DEFAULT_DELAY = "1 hour"
-MIN_BATCH_ROWS = 10_000
-MAX_BATCHES = 20_000
-
-
-def with_arrival(spark: SparkSession, path: str) -> DataFrame:
-    """The link rows of ``path`` with their arrival coordinates."""
-    df = spark.read.schema(PAGE_LINKS).parquet(path)
-    return df.select("*", F.col("_metadata.file_modification_time").alias("_file_time"),
-                     F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.row_index").alias("_row"))
-
-
-def late_links(arrivals: DataFrame, delay: str = DEFAULT_DELAY, batch_rows: int | None = None) -> DataFrame:
-    """(src, dst, found_at, arrival_batch, watermark, late_seconds) for every late row."""
-    if batch_rows is None:
-        batch_rows = max(MIN_BATCH_ROWS, math.ceil(arrivals.count() / MAX_BATCHES))
-    batched = arrivals.withColumn("_chunk", F.floor(F.col("_row") / F.lit(batch_rows)).cast("long"))
-    keys = ["_file_time", "_file", "_chunk"]
-    per_batch = batched.groupBy(*keys).agg(F.max("found_at").alias("_max"))
-    order = Window.orderBy(*keys)
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select(
-        *keys,
-        (F.row_number().over(order) - 1).cast("long").alias("arrival_batch"),
-        (F.max("_max").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
-    joined = batched.join(F.broadcast(marks), keys)
-    late = joined.where(F.col("watermark").isNotNull() & (F.col("found_at") < F.col("watermark")))
-    return late.select(
-        "src", "dst", "found_at", "arrival_batch", "watermark",
-        (F.unix_micros("watermark") - F.unix_micros("found_at")).cast("double").alias("_us"),
-    ).select("src", "dst", "found_at", "arrival_batch", "watermark",
-             (F.col("_us") / F.lit(1e6)).alias("late_seconds"))
+
+LATE_LINKS_SQL = """
+WITH d AS (SELECT arrived_at, max(found_at) AS top FROM link_arrivals GROUP BY arrived_at),
+m AS (SELECT arrived_at, max(top) OVER (ORDER BY arrived_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             - INTERVAL 1 HOUR AS watermark FROM d)
+SELECT a.arrival_id, a.src, a.dst, a.found_at, a.arrived_at, m.watermark,
+       epoch_us(m.watermark) - epoch_us(a.found_at) AS late_by_us
+FROM link_arrivals a JOIN m USING (arrived_at) WHERE a.found_at < m.watermark"""
+
+
+def late_links(arrivals: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
+    """(arrival_id, src, dst, found_at, arrived_at, watermark, late_by_us) for every late link."""
+    deliveries = arrivals.groupBy("arrived_at").agg(F.max("found_at").alias("top"))
+    earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
+    marks = deliveries.select("arrived_at", (F.max("top").over(earlier) - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+    late = arrivals.join(marks, "arrived_at").where(F.col("found_at") < F.col("watermark"))
+    return late.select("arrival_id", "src", "dst", "found_at", "arrived_at", "watermark",
+                       (F.unix_micros("watermark") - F.unix_micros("found_at")).alias("late_by_us"))
 
 
 def late_link_report(spark: SparkSession, data_dir: str, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """Late link rows of the link log under a watermark delay (default one hour)."""
-    return late_links(with_arrival(spark, table_path(data_dir, "page_links")), delay)
+    """Links that were delivered too late under a watermark delay (default one hour)."""
+    return late_links(read_table(spark, data_dir, "link_arrivals"), delay)

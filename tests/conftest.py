@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["web_pages", "page_links", "page_ranks", "rank_snapshots", "number_vectors"]
+TABLES = ["web_pages", "page_links", "link_arrivals", "page_ranks", "rank_snapshots", "number_vectors"]
 
 
 @pytest.fixture(scope="session")

@@ -148,3 +148,11 @@ def test_hot_paths_give_the_same_answers(spark, monkeypatch):
     start = spark.createDataFrame([(7, 1.0)] * 300 + [(8, None), (9, 2.0)], "page_id long, rank double")
     reasons = crawl.quarantined_ranks(start).groupBy("page_id", "reason").count().collect()
     assert sorted(tuple(r) for r in reasons) == [(7, "repeated_page_id", 300), (8, "null_rank", 1)]
+
+
+def test_rank_comparison_of_a_single_run(spark):
+    rows = [(1, 5, 2.0, None), (1, 6, 3.0, None)]
+    snaps = spark.createDataFrame(rows, "run_id long, page_id long, rank double, computed_at timestamp")
+    assert {(r.page_id, r.status) for r in reconcile.compare_runs(snaps).collect()} == {(5, "missing"), (6, "missing")}
+    assert reconcile.rank_movers(snaps).count() == 0
+    assert reconcile.compare_runs(snaps.limit(0)).count() == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from linkflow.operators import sketches
+from linkflow.sources.tables import PAGE_LINKS
 from linkflow.plans import graph_reports, ranking
 
 from conftest import duck_for
@@ -45,12 +46,10 @@ def test_heavy_targets(spark, folder):
     assert all(abs(got[k] - exact[k]) <= 0.001 * total for k in got)
 
 
-def test_heavy_targets_with_sampling(spark, folder):
-    # A sample far smaller than the table still finds the same pages.
-    links = spark.read.parquet(f"{folder}/page_links.parquet")
-    sampled = {r.page_id for r in sketches.heavy_targets(links, sample_rows=5_000).collect()}
-    full = {r.page_id for r in sketches.heavy_targets(links).collect()}
-    assert sampled == full
+def test_copies_do_not_hide_a_heavy_target(spark):
+    rows = [(i, 1 if i % 100 == 0 else i + 10, None, None) for i in range(1000)] + [(5, 7, None, None)] * 5000
+    links = spark.createDataFrame(rows, PAGE_LINKS)
+    assert [(r.page_id, r.links_est) for r in sketches.heavy_targets(links).collect()] == [(1, 10)]
 
 
 def _rank_ok(values, q, v, tol=0.001):

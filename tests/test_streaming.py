@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from linkflow.operators import crawl, graph
-from linkflow.sources.tables import PAGE_LINKS, RANK_SNAPSHOTS, WEB_PAGES
+from linkflow.sources.tables import LINK_ARRIVALS, PAGE_LINKS, RANK_SNAPSHOTS, WEB_PAGES
 from linkflow.streaming import jobs, late
 
 from conftest import assert_same_rows
@@ -105,11 +105,13 @@ def test_vector_total_counts_each_row_once(spark, sf01):
     assert tuple(got) == tuple(want) == tuple(again)
 
 
-def test_late_link_report_flags_rows_behind_the_watermark(spark):
-    work = tempfile.mkdtemp(prefix="late-links-")
+def test_late_links_are_behind_everything_delivered_before(spark):
     t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-    rows = [(1, 2, t0 + dt.timedelta(hours=h), None) for h in range(10)]
-    rows.append((3, 4, t0, None))  # arrives last, nine hours behind the newest row before it
-    spark.createDataFrame(rows, PAGE_LINKS).coalesce(1).write.parquet(f"{work}/page_links.parquet")
-    report = late.late_links(late.with_arrival(spark, f"{work}/page_links.parquet"), "1 hour", batch_rows=1).collect()
-    assert [(r.src, r.late_seconds) for r in report] == [(3, 8 * 3600.0)]
+    hour = dt.timedelta(hours=1)
+    rows = [(h, 1, 2, t0 + h * hour, t0 + h * hour) for h in range(10)]
+    rows += [(10, 3, 4, t0, t0 + 10 * hour),  # nine hours behind the newest link before it
+             (11, 5, 6, t0 + 8 * hour, t0 + 10 * hour)]  # exactly at the watermark
+    for parts in (1, 5):
+        arrivals = spark.createDataFrame(rows, LINK_ARRIVALS).repartition(parts)
+        report = late.late_links(arrivals, "1 hour").collect()
+        assert [(r.arrival_id, r.late_by_us) for r in report] == [(10, 8 * 3600 * 10**6)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import ArithmeticException
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linkflow.operators import primes, vectors
@@ -25,10 +25,19 @@ def test_totals_empty_extremes_and_nulls(spark):
     assert vectors.total(big, "value").first().total == 4294967294
 
 
-def test_long_total_overflow_raises(spark):
-    df = vec(spark, [9223372036854775807, 1])
-    with pytest.raises(ArithmeticException):
-        vectors.total(df, "value").collect()
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_only_a_final_total_beyond_bigint_raises(spark, ansi):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        back = vec(spark, [9223372036854775807, 1, -10])
+        assert vectors.total(back, "value").first().total == 9223372036854775798
+        assert [vectors.chunked_total(back, "idx", "value", k).first().total for k in (1, 2, 3)] == [9223372036854775798] * 3
+        assert vectors.sum_slice(back, "idx", "value", 0, 3).first().total == 9223372036854775798
+        with pytest.raises(PySparkException):
+            vectors.total(vec(spark, [9223372036854775807, 1]), "value").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_positions_follow_idx_with_gaps(spark):
