@@ -5,8 +5,8 @@ its letters: each letter's vector is rotated by its place in the n-gram and all
 text's profile bundles the vectors of all its n-grams, and so does a language's prototype over its
 sample texts. A text gets the language whose prototype has the largest cosine with its profile.
 
-Prototypes are learned from at most ``SAMPLE_PER_LANGUAGE`` documents of each language, chosen by a
-hash of the id; tasks send up one vector per language. All texts are profiled whole in one Arrow pass
+Prototypes are learned from about ``SAMPLE_PER_LANGUAGE`` documents of each language, all if it has
+fewer, chosen by a hash of the id; tasks send up one vector per language. All texts are profiled whole in one Arrow pass
 without a shuffle, and long ones in blocks.
 
 Defined results: a text without letters, a null text included, is ``und`` with score 0; so is every
@@ -20,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.llm.tables import fold_of, read_text_table
@@ -93,9 +93,10 @@ def profile(text: str | None) -> np.ndarray | None:
 def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Language names and their prototypes of length 1, from documents outside the held-out fold."""
     known = docs.where(F.col("lang").isNotNull() & (fold_of("doc_id", FOLDS) != HELD_OUT))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    sample = known.select("doc_id", "text").join(ids.select("doc_id", "lang").distinct(), "doc_id")
+    # One row per language, as many as the model's prototypes on the driver.
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    sample = known.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang").where(draw * F.col("_n") < per_language)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
