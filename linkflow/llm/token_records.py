@@ -16,6 +16,7 @@ table gives no files and an empty result. Extra columns are ignored.
 from __future__ import annotations
 
 import os
+import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -72,12 +73,21 @@ class WordIds(WordCache):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
+        self.model = self.tokenizer.model
+        #: Whether runs of small ASCII letters reach the tokenizer's model as they are.
+        self.direct = all(self._reaches_model(word) for word in (string.ascii_lowercase, "a", "st", "ll"))
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
+    def _reaches_model(self, word: str) -> bool:
+        whole = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return whole == [token.id for token in self.model.tokenize(word)]
+
     def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, dtype=f"<u{self.width}").tobytes()
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def compute(self, word: bytes) -> bytes:
+        if self.direct and word.isalpha() and word.islower():
+            return self.pack([token.id for token in self.model.tokenize(word.decode())])
         core = word.rstrip(_TAIL)
         if core != word and core[-1:].isalnum():
             return self[core] + self[word[len(core):]]
