@@ -7,6 +7,8 @@ keeps one row per key, so a page crawled millions of times does not send all its
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,9 +102,15 @@ def link_first_seen(links: DataFrame) -> DataFrame:
     )
 
 
-def merge_link_history(current: DataFrame, new_links: DataFrame) -> DataFrame:
-    """Upsert per-link history rows (from ``link_first_seen``) with history of new distinct link rows."""
-    both = current.unionByName(link_first_seen(new_links))
+def merge_link_history(current: DataFrame, known_links: DataFrame, links: DataFrame) -> DataFrame:
+    """Upsert per-link history rows (from ``link_first_seen``) with the distinct link rows ``links``.
+
+    ``known_links`` holds the link rows that ``current`` already counts; they are not counted again,
+    so merging the same rows twice changes nothing."""
+    columns = ["src", "dst", "found_at", "anchor"]
+    known = known_links.select(*[F.col(c).alias(f"_{c}") for c in columns])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+    both = current.unionByName(link_first_seen(distinct_links(links).join(known, same, "left_anti")))
     return both.groupBy("src", "dst").agg(
         F.min("first_found_at").alias("first_found_at"),
         F.max("last_found_at").alias("last_found_at"),
@@ -116,13 +124,11 @@ def web_pages_quarantine(web_pages: DataFrame) -> DataFrame:
     ``missing_links``: a 200 fetch with a null link list (an empty list passes).
     ``url_whitespace``: the URL has leading or trailing white space.
     """
-    rows = distinct_crawls(web_pages)
-    missing = rows.where((F.col("status") == 200) & F.col("destinations").isNull()).select(
-        "page_id", "crawled_at", F.lit("missing_links").alias("reason"))
-    stripped = strip_spaces(F.col("url"))
-    spaced = rows.where(F.col("url") != stripped).select(
-        "page_id", "crawled_at", F.lit("url_whitespace").alias("reason"))
-    return missing.unionByName(spaced)
+    missing = F.when((F.col("status") == 200) & F.col("destinations").isNull(), "missing_links")
+    spaced = F.when(F.col("url") != strip_spaces(F.col("url")), "url_whitespace")
+    # Only the few failing rows are shuffled to drop their copies.
+    return web_pages.select("page_id", "crawled_at", F.explode(F.array_compact(F.array(missing, spaced))).alias("reason")
+                            ).distinct()
 
 
 def latest_ranks(rank_snapshots: DataFrame) -> DataFrame:

@@ -23,9 +23,12 @@ def distinct_estimates(df: DataFrame, cols: dict[str, str], rsd: float = DISTINC
     return df.agg(*[F.approx_count_distinct(c, rsd).cast("bigint").alias(name) for name, c in cols.items()])
 
 
-def distinct_per_key(df: DataFrame, key: str, value: str, out: str, rsd: float = 0.01) -> DataFrame:
-    """(key, out): estimated distinct ``value`` per ``key``; never below 1 for a key that occurs."""
-    return df.groupBy(key).agg(F.greatest(F.approx_count_distinct(value, rsd), F.lit(1)).cast("bigint").alias(out))
+def distinct_per_key(df: DataFrame, key: str, value: str, out: str, log_buckets: int = 12) -> DataFrame:
+    """(key, out): estimated distinct ``value`` per ``key``; never below 1 for a key that occurs.
+
+    These sketches grow with what they hold, so a key with few values costs a few dozen bytes."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value, log_buckets))
+    return df.groupBy(key).agg(F.greatest(F.coalesce(estimate, F.lit(1)), F.lit(1)).cast("bigint").alias(out))
 
 
 def quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -92,7 +92,8 @@ def approx_distinct_link_targets(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_in_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quantiles 0.5, 0.9, 0.99 and 0.999 of in-links per linked page."""
-    degrees = in_degree(spark, data_dir)
+    links = crawl.distinct_links(read_page_links(spark, data_dir))
+    degrees = links.groupBy("dst").agg(F.count(F.lit(1)).alias("in_links"))
     return sketches.quantiles(degrees, "in_links", [0.5, 0.9, 0.99, 0.999]).select(
         "q", F.col("value").cast("bigint").alias("value"))
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.functions.urls import url_host
-from linkflow.operators import crawl, graph, pagerank, reconcile
-from linkflow.runtime import input_fingerprint, job_dir, shuffle_partitions, write_table
+from linkflow.operators import crawl, pagerank, reconcile
+from linkflow.runtime import fresh_dir, input_fingerprint, job_dir, shuffle_partitions, write_table
 from linkflow.sources.tables import (read_page_links, read_page_ranks, read_rank_snapshots,
                                      read_web_pages)
 
@@ -69,13 +69,23 @@ def crawl_pagerank(spark: SparkSession, data_dir: str, steps: int = STEPS, dense
         pages.unpersist()
 
 
-def crawl_pagerank_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def _set_aside_ranks(spark: SparkSession, data_dir: str, quarantine_path: str | None) -> None:
+    """Write the start ranks that a run must not use, with their reason."""
+    write_table(crawl.quarantined_ranks(read_page_ranks(spark, data_dir)),
+                quarantine_path or fresh_dir(spark, "start-ranks-quarantine"))
+
+
+def crawl_pagerank_job(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                       quarantine_path: str | None = None) -> DataFrame:
     """Five sparse PageRank steps over the latest crawl from the validated start ranks."""
+    _set_aside_ranks(spark, data_dir, quarantine_path)
     return _finish(crawl_pagerank(spark, data_dir, STEPS, dense=False), output_path)
 
 
-def crawl_pagerank_dense_job(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+def crawl_pagerank_dense_job(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                             quarantine_path: str | None = None) -> DataFrame:
     """Five dense steps over the latest crawl; every crawled page keeps a row."""
+    _set_aside_ranks(spark, data_dir, quarantine_path)
     return _finish(crawl_pagerank(spark, data_dir, STEPS, dense=True), output_path)
 
 
@@ -188,11 +198,6 @@ def pagerank_step_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank.edge_step(prepared, start_ranks(spark, data_dir))
 
 
-def graph_of_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link lists gathered from the distinct link rows (every src or dst id gets a row)."""
-    return graph.build_adjacency(crawl.distinct_links(read_page_links(spark, data_dir)))
-
-
 # Result SQL (DuckDB dialect, tables as views of the same names) stating what the ranking
 # queries return; tests compare the jobs with it.
 

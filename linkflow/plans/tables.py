@@ -1,7 +1,8 @@
 """Loading, validating and upserting the crawl tables, and auditing ranking runs.
 
-Load jobs read with declared schemas, drop re-delivered copies and can write their table to
-``output_path``; the returned DataFrame is the table's content. Upserts are expressed as
+Load jobs read with declared schemas, drop re-delivered copies and write their table to
+``output_path``, by default a new folder under the session's checkpoint folder; the returned DataFrame
+reads that table. Upserts are expressed as
 "newest row per key over the current table plus the new rows", which is idempotent: merging the
 same rows twice, or older rows, changes nothing.
 """
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkflow.operators import crawl, reconcile
 from linkflow.plans.ranking import COMPARE_SQL_TEMPLATE, CURRENT_PAGES_CTE, NOT_NAN_SQL, START_RANKS_CTE
-from linkflow.runtime import write_table
+from linkflow.runtime import fresh_dir, write_table
 from linkflow.sources.tables import (read_page_links, read_page_ranks, read_rank_snapshots,
                                      read_web_pages)
 
@@ -26,12 +27,13 @@ def _written(df: DataFrame, output_path: str | None) -> DataFrame:
 
 def load_web_pages(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Crawl records without re-delivered copies; recrawls and raw values kept."""
-    return _written(crawl.distinct_crawls(read_web_pages(spark, data_dir)), output_path)
+    return _written(crawl.distinct_crawls(read_web_pages(spark, data_dir)), output_path or fresh_dir(spark, "web-pages"))
 
 
 def web_pages_quarantine(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Crawl rows a ranking run should not trust, one row per failed check with its reason."""
-    return _written(crawl.web_pages_quarantine(read_web_pages(spark, data_dir)), output_path)
+    failing = crawl.web_pages_quarantine(read_web_pages(spark, data_dir))
+    return _written(failing, output_path or fresh_dir(spark, "web-pages-quarantine"))
 
 
 def latest_page_snapshot(spark: SparkSession, data_dir: str, current_path: str | None = None,
@@ -48,16 +50,19 @@ def latest_page_snapshot(spark: SparkSession, data_dir: str, current_path: str |
 
 def load_page_links(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The link table: every distinct link row, repeated discoveries kept, anchors untouched."""
-    return _written(crawl.distinct_links(read_page_links(spark, data_dir)), output_path)
+    return _written(crawl.distinct_links(read_page_links(spark, data_dir)), output_path or fresh_dir(spark, "page-links"))
 
 
 def link_first_seen(spark: SparkSession, data_dir: str, current_path: str | None = None,
-                    output_path: str | None = None) -> DataFrame:
+                    known_links_path: str | None = None, output_path: str | None = None) -> DataFrame:
     """Per (src, dst): first and last discovery and the number of distinct rows. With
-    ``current_path`` the link log is merged into an existing history table."""
+    ``current_path`` the link log is merged into an existing history table; ``known_links_path`` then
+    names the link table that it was made from, whose rows are not counted again."""
+    if (current_path is None) != (known_links_path is None):
+        raise ValueError("a history table needs the link table that it was made from")
     links = crawl.distinct_links(read_page_links(spark, data_dir))
     if current_path:
-        merged = crawl.merge_link_history(spark.read.parquet(current_path), links)
+        merged = crawl.merge_link_history(spark.read.parquet(current_path), spark.read.parquet(known_links_path), links)
     else:
         merged = crawl.link_first_seen(links)
     return _written(merged, output_path)
@@ -65,11 +70,10 @@ def link_first_seen(spark: SparkSession, data_dir: str, current_path: str | None
 
 def load_page_ranks_validated(spark: SparkSession, data_dir: str, output_path: str | None = None,
                               quarantine_path: str | None = None) -> DataFrame:
-    """Start ranks with exactly one usable rank per page; the rest optionally set aside."""
+    """Start ranks with exactly one usable rank per page; the rest is written to ``quarantine_path``."""
     ranks = read_page_ranks(spark, data_dir)
-    if quarantine_path:
-        write_table(crawl.quarantined_ranks(ranks), quarantine_path)
-    return _written(crawl.validated_ranks(ranks), output_path)
+    write_table(crawl.quarantined_ranks(ranks), quarantine_path or fresh_dir(spark, "start-ranks-quarantine"))
+    return _written(crawl.validated_ranks(ranks), output_path or fresh_dir(spark, "start-ranks"))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

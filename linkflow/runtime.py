@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+STREAM_STATE = 1
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used wherever a job picks a partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -105,6 +108,12 @@ def job_dir(spark: SparkSession, job: str, key: str) -> str:
     return f"{work_root(spark)}/linkflow-jobs/{job}-{key}-{code_digest()}"
 
 
+def stream_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a stream's tables and progress. It stays the same when the library changes; raise
+    ``STREAM_STATE`` when a change makes older progress unreadable."""
+    return f"{work_root(spark)}/linkflow-streams/{job}-{hashlib.sha1(source.encode()).hexdigest()[:16]}-{STREAM_STATE}"
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the work root."""
     return f"{work_root(spark)}/linkflow-jobs/{job}-{uuid.uuid4().hex[:12]}"

@@ -17,15 +17,13 @@ the same code. Every job keeps a checkpoint folder, so a stopped job resumes whe
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkflow.operators import crawl
 from linkflow.operators.vectors import as_bigint, wide_sum
-from linkflow.runtime import job_dir
+from linkflow.runtime import stream_dir
 from linkflow.sources.tables import NUMBER_VECTORS, PAGE_LINKS, RANK_SNAPSHOTS, WEB_PAGES
 from linkflow.streaming import snapshots
 
@@ -75,10 +73,6 @@ def _run(writer) -> None:
     query.awaitTermination()
 
 
-def _folder(spark: SparkSession, job: str, source: str) -> str:
-    return job_dir(spark, job, hashlib.sha1(source.encode()).hexdigest()[:16])
-
-
 def replace_by_key(key: list[str]):
     """Merge rule for absolute-valued update rows: batch rows replace previous rows of their key."""
     def merge(previous: DataFrame, batch: DataFrame) -> DataFrame:
@@ -94,7 +88,7 @@ def ingest_links(links: DataFrame, table_path: str, checkpoint_path: str) -> Non
 
 
 def _ingested(spark: SparkSession, source: str, max_files: int | None) -> str:
-    folder = _folder(spark, "stream-link-ingest", source)
+    folder = stream_dir(spark, "stream-link-ingest", source)
     table = f"{folder}/table"
     ingest_links(read_stream(spark, source, PAGE_LINKS, max_files), table, f"{folder}/checkpoint")
     return table
@@ -111,7 +105,7 @@ def stream_in_degree(spark: SparkSession, data_dir: str, source: str | None = No
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of distinct link rows into each page, kept in a snapshot table."""
     source = source or table_glob(data_dir, "page_links")
-    folder = _folder(spark, "stream-in-degree", source)
+    folder = stream_dir(spark, "stream-in-degree", source)
     links = read_stream(spark, source, PAGE_LINKS, max_files_per_trigger)
     counts = links.dropDuplicates(LINK_COLUMNS).groupBy(F.col("dst").alias("page_id")).agg(
         F.count(F.lit(1)).alias("in_links"))
@@ -146,7 +140,7 @@ def stream_hourly_new_links(spark: SparkSession, data_dir: str, source: str | No
     """
     source = source or table_glob(data_dir, "page_links")
     links_table = _ingested(spark, source, max_files_per_trigger)
-    folder = _folder(spark, "stream-hourly-links", source)
+    folder = stream_dir(spark, "stream-hourly-links", source)
     distinct_rows = read_stream(spark, links_table, PAGE_LINKS)
     pairs = distinct_rows.groupBy(F.window("found_at", "1 hour").start.alias("window_start"), "src").agg(
         F.count(F.lit(1)).alias("links"))
@@ -161,7 +155,7 @@ def stream_page_upsert(spark: SparkSession, data_dir: str, source: str | None =
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current-pages table (newest crawl per page) up to date from a crawl stream."""
     source = source or table_glob(data_dir, "web_pages")
-    folder = _folder(spark, "stream-page-upsert", source)
+    folder = stream_dir(spark, "stream-page-upsert", source)
     pages = read_stream(spark, source, WEB_PAGES, max_files_per_trigger)
     table = f"{folder}/table"
     _run(pages.writeStream.foreachBatch(
@@ -174,7 +168,7 @@ def stream_rank_upsert(spark: SparkSession, data_dir: str, source: str | None =
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep one current rank per page (newest write, ties to the greater run) from a rank stream."""
     source = source or table_glob(data_dir, "rank_snapshots")
-    folder = _folder(spark, "stream-rank-upsert", source)
+    folder = stream_dir(spark, "stream-rank-upsert", source)
     ranks = read_stream(spark, source, RANK_SNAPSHOTS, max_files_per_trigger)
     table = f"{folder}/table"
     _run(ranks.writeStream.foreachBatch(
@@ -187,7 +181,7 @@ def stream_vector_total(spark: SparkSession, data_dir: str, source: str | None =
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running exact row count and totals of a vector stream; a total beyond BIGINT raises."""
     source = source or table_glob(data_dir, "number_vectors")
-    folder = _folder(spark, "stream-vector-total", source)
+    folder = stream_dir(spark, "stream-vector-total", source)
     values = read_stream(spark, source, NUMBER_VECTORS, max_files_per_trigger)
     totals = values.agg(
         F.count(F.lit(1)).alias("n_rows"),
