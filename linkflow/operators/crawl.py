@@ -45,6 +45,26 @@ def current_pages(web_pages: DataFrame) -> DataFrame:
     )
 
 
+def link_changes(web_pages: DataFrame) -> DataFrame:
+    """(page_id, crawled_at, dst, links_before, links_after) for every target whose number of links
+    changed since the page's previous crawl. A null list is an empty one; first crawls give no rows.
+
+    Only crawl times are put in order per page. Every link list then counts as the state after its own
+    crawl and before the next one, so lists of a page crawled very often never meet in one task.
+    """
+    keys = ["page_id", "crawled_at"]
+    page = Window.partitionBy("page_id").orderBy("crawled_at")
+    times = web_pages.select(*keys).distinct().select(
+        *keys, F.lag("crawled_at").over(page).isNotNull().alias("_again"), F.lead("crawled_at").over(page).alias("_next"))
+    lists = distinct_crawls(web_pages.select(*keys, "destinations")).join(times, keys)
+    after = F.when(F.col("_again"), F.struct(F.col("crawled_at").alias("at"), F.lit(0).alias("old"), F.lit(1).alias("new")))
+    before = F.when(F.col("_next").isNotNull(), F.struct(F.col("_next").alias("at"), F.lit(1).alias("old"), F.lit(0).alias("new")))
+    states = lists.select("page_id", "destinations", F.explode(F.array_compact(F.array(after, before))).alias("s"))
+    links = states.select("page_id", F.col("s.at").alias("crawled_at"), F.explode("destinations").alias("dst"), "s.old", "s.new")
+    counts = links.groupBy(*keys, "dst").agg(F.sum("old").cast("int").alias("links_before"), F.sum("new").cast("int").alias("links_after"))
+    return counts.where("links_before != links_after")
+
+
 def merge_latest_pages(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert crawl records into a current-pages table: the newer crawl of a page wins.
 

@@ -120,3 +120,15 @@ def link_quality(pages: DataFrame) -> DataFrame:
         F.size(F.filter(d, lambda x: x == F.col("page_id"))).alias("self_links"),
     ).select("page_id", "out_degree", "distinct_targets", "self_links",
              (F.col("out_degree") - F.col("distinct_targets")).alias("repeats"))
+
+
+def broken_links(pages: DataFrame) -> DataFrame:
+    """(src, dst, links, dst_status, dst_url): links of ``pages`` to pages with a status of 400 or more.
+
+    Links meet the few broken pages first; only what is left is counted per (src, dst)."""
+    broken = pages.where(F.col("status") >= 400).select(
+        F.col("page_id").alias("dst"), F.col("status").alias("dst_status"), F.col("url").alias("dst_url"))
+    links = pages.select(F.col("page_id").alias("src"), F.explode("destinations").alias("dst")).join(broken, "dst")
+    return links.groupBy("src", "dst").agg(
+        F.count(F.lit(1)).cast("int").alias("links"), F.any_value("dst_status").alias("dst_status"),
+        F.any_value("dst_url").alias("dst_url"))

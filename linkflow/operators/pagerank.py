@@ -160,8 +160,21 @@ def edge_dense_step(graph: EdgeGraph, vertices: DataFrame, ranks: DataFrame,
     return _densify(vertices, _edge_sums(graph, ranks), damping, base)
 
 
-def read_ranks(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RANKS).parquet(path)
+def link_weights(links: DataFrame) -> DataFrame:
+    """(page_id, dst, weight) from counted links (page_id, dst, links): the part of a page's rank that
+    each target receives."""
+    degrees = links.groupBy("page_id").agg(F.sum("links").alias("_d"))
+    return links.join(degrees, "page_id").select("page_id", "dst", (F.col("links") / F.col("_d")).alias("weight"))
+
+
+def weighted_step(weights: DataFrame, ranks: DataFrame, damping: float = DAMPING, base: float = BASE) -> DataFrame:
+    """One sparse step over ``link_weights``; ids may be of any type."""
+    sent = weights.join(ranks, "page_id").select(F.col("dst").alias("page_id"), (F.col("rank") * F.col("weight")).alias("share"))
+    return _damped(_sum_shares(sent), damping, base)
+
+
+def read_ranks(spark: SparkSession, path: str, schema: T.StructType = RANKS) -> DataFrame:
+    return spark.read.schema(schema).parquet(path)
 
 
 def step_path(run_dir: str, step: int) -> str | None:
@@ -186,13 +199,13 @@ def iterate(spark: SparkSession, step, start: DataFrame, steps: int, run_dir: st
     current, ranks = 0, start
     if done is not None and done[0] <= steps:
         current, path = done
-        ranks = read_ranks(spark, path)
+        ranks = read_ranks(spark, path, start.schema)
     while current < steps:
         nxt = step(ranks)
         out = new_attempt_dir(run_dir, f"step-{current + 1:05d}")
         write_table(nxt, out)
         current += 1
-        ranks = read_ranks(spark, out)
+        ranks = read_ranks(spark, out, start.schema)
     return ranks
 
 

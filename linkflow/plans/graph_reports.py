@@ -108,7 +108,17 @@ def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.quantiles(crawl_pagerank(spark, data_dir, STEPS), "rank", [0.01, 0.25, 0.5, 0.75, 0.99])
 
 
-def host_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links on current pages whose target failed in its latest crawl, to be mended."""
+    return graph.broken_links(crawl_graph(spark, data_dir))
+
+
+def crawl_link_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links that each recrawl of a page gained or lost since the crawl before."""
+    return crawl.link_changes(read_web_pages(spark, data_dir))
+
+
+def links_between_hosts(current: DataFrame) -> DataFrame:
     """(src_host, dst_host, links): links between web hosts of the current crawl.
 
     The linking page's host is attached before its list is exploded, so no join is needed on the
@@ -116,7 +126,6 @@ def host_links(spark: SparkSession, data_dir: str) -> DataFrame:
     to hosts, so a page that receives a large share of all links brings at most one row per
     linking host to that join. Targets that are not current pages have a null dst_host.
     """
-    current = crawl_graph(spark, data_dir)
     per_target = current.select(url_host("url").alias("src_host"), F.explode("destinations").alias("dst")) \
         .groupBy("src_host", "dst").agg(F.count(F.lit(1)).alias("_n"))
     hosts = current.select(F.col("page_id").alias("dst"), url_host("url").alias("dst_host"))
@@ -124,6 +133,11 @@ def host_links(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("_n").alias("links"))
 
 
+def host_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(src_host, dst_host, links) of the latest crawl."""
+    return links_between_hosts(crawl_graph(spark, data_dir))
+
+
 # Result SQL (DuckDB dialect, tables as views of the same names) stating what the reports
 # return; tests compare the reports with it.
 
@@ -178,6 +192,22 @@ SELECT page_id, CAST(len(destinations) AS INTEGER) AS out_degree,
        CAST(len(destinations) - len(list_distinct(destinations)) AS INTEGER) AS repeats
 FROM g WHERE len(destinations) > 0"""
 
+BROKEN_LINKS_SQL = f"""WITH {CURRENT_PAGES_CTE},
+e AS (SELECT page_id AS src, unnest(destinations) AS dst FROM g)
+SELECT e.src, e.dst, CAST(count(*) AS INTEGER) AS links, g.status AS dst_status, g.url AS dst_url
+FROM e JOIN g ON g.page_id = e.dst WHERE g.status >= 400 GROUP BY ALL"""
+
+CRAWL_LINK_CHANGES_SQL = """WITH c AS (
+  SELECT *, lag(crawled_at) OVER (PARTITION BY page_id ORDER BY crawled_at) AS before_at
+  FROM (SELECT DISTINCT ON (page_id, crawled_at) page_id, crawled_at, destinations FROM web_pages)),
+e AS (SELECT page_id, crawled_at, before_at, unnest(destinations) AS dst FROM c),
+n AS (SELECT page_id, crawled_at, dst, count(*) AS n FROM e GROUP BY ALL),
+d AS (SELECT c.page_id, c.crawled_at, n.dst, 0 AS old, n.n AS new FROM c JOIN n USING (page_id, crawled_at) WHERE before_at IS NOT NULL
+      UNION ALL
+      SELECT c.page_id, c.crawled_at, n.dst, n.n, 0 FROM c JOIN n ON n.page_id = c.page_id AND n.crawled_at = c.before_at)
+SELECT page_id, crawled_at, dst, CAST(sum(old) AS INTEGER) AS links_before, CAST(sum(new) AS INTEGER) AS links_after
+FROM d GROUP BY ALL HAVING sum(old) <> sum(new)"""
+
 HOST_OF_URL_SQL = r"""lower(regexp_replace(split_part(
          CASE WHEN strpos({u}, '://') > 0 THEN substr({u}, strpos({u}, '://') + 3) ELSE {u} END,
          '/', 1), '^\s+|\s+$', '', 'g'))"""

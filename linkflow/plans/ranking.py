@@ -55,18 +55,25 @@ def _run_dir(spark: SparkSession, job: str, params: str, *inputs: DataFrame) ->
     return job_dir(spark, job, f"{params}-{input_fingerprint(spark, *inputs)}")
 
 
+def rank_pages(pages: DataFrame, ranks: DataFrame, steps: int = STEPS, dense: bool = False,
+               run_dir: str | None = None) -> DataFrame:
+    """(page_id, rank) after ``steps`` sparse or dense steps over any link lists (page_id, destinations)
+    from any start ranks (page_id, rank). A run in the same ``run_dir`` resumes after its last step."""
+    spark = pages.sparkSession
+    graph = persisted_graph(pages)
+    step = pagerank.dense_step if dense else pagerank.sparse_step
+    try:
+        return pagerank.iterate(spark, lambda r: step(graph, r), ranks, steps, run_dir or fresh_dir(spark, "pagerank"))
+    finally:
+        graph.unpersist()
+
+
 def crawl_pagerank(spark: SparkSession, data_dir: str, steps: int = STEPS, dense: bool = False,
                    job: str = "crawl-pagerank") -> DataFrame:
     """Sparse (default) or dense PageRank over G from R0; resumes a stopped run of the same inputs."""
     web, raw_ranks = read_web_pages(spark, data_dir), read_page_ranks(spark, data_dir)
     run_dir = _run_dir(spark, job, f"{'dense' if dense else 'sparse'}{steps}", web, raw_ranks)
-    pages = persisted_graph(crawl.current_pages(web))
-    step = pagerank.dense_step if dense else pagerank.sparse_step
-    try:
-        return pagerank.iterate(spark, lambda r: step(pages, r), crawl.validated_ranks(raw_ranks),
-                                steps, run_dir)
-    finally:
-        pages.unpersist()
+    return rank_pages(crawl.current_pages(web), crawl.validated_ranks(raw_ranks), steps, dense, run_dir)
 
 
 def _set_aside_ranks(spark: SparkSession, data_dir: str, quarantine_path: str | None) -> None:
@@ -164,11 +171,7 @@ def pagerank_resume_from_snapshot(spark: SparkSession, data_dir: str, steps: int
     web, snaps = read_web_pages(spark, data_dir), read_rank_snapshots(spark, data_dir)
     start = reconcile.last_run_ranks(snaps)
     run_dir = _run_dir(spark, "resume-from-snapshot", f"sparse{steps}", web, snaps)
-    pages = persisted_graph(crawl.current_pages(web))
-    try:
-        return pagerank.iterate(spark, lambda r: pagerank.sparse_step(pages, r), start, steps, run_dir)
-    finally:
-        pages.unpersist()
+    return rank_pages(crawl.current_pages(web), start, steps, run_dir=run_dir)
 
 
 def link_log_pagerank(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:

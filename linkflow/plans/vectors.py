@@ -6,10 +6,8 @@ Positions are 0-based ranks by ``idx`` (which is unique but may have gaps).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkflow.operators import primes, vectors
-from linkflow.operators.positions import with_position
 from linkflow.sources.tables import read_number_vectors
 
 SLICE_START, SLICE_END = 1_000, 1_000_000
@@ -52,11 +50,8 @@ def chunked_total(spark: SparkSession, data_dir: str, k: int = TOTAL_CHUNKS) ->
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two overlapping producers (first 60% and last 60% of positions) merged without loss."""
     df = read_number_vectors(spark, data_dir)
-    positioned = with_position(df, "idx")
     n = df.count()
-    first = positioned.where(F.col("position") < F.lit(-(-6 * n // 10))).drop("position")
-    second = positioned.where(F.col("position") >= F.lit(4 * n // 10)).drop("position")
-    return vectors.union_all(first, second)
+    return vectors.union_all(vectors.slice_rows(df, "idx", 0, -(-6 * n // 10)), vectors.slice_rows(df, "idx", 4 * n // 10, n))
 
 
 def drop_multiples(spark: SparkSession, data_dir: str) -> DataFrame:
