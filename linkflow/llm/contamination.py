@@ -10,13 +10,17 @@ weighted similarity of their five-word shingles: summed minimum over summed maxi
 A window can only reach the similarity if that share of its shingles occurs in some item of its
 length, so windows with fewer are never fingerprinted; this drops nothing that could pass.
 
+A document with fewer words than an item is compared with it as a whole. That is one window, so the
+items that share enough shingles with it are looked up directly, without fingerprints.
+
 Documents are read in one Arrow pass without a shuffle. The items travel with the function in blocks
 of about ``ITEM_BLOCK``; a larger benchmark takes one pass per block.
 
 Words are runs of ASCII letters and digits and of any other characters beyond ASCII, in lower case.
 Defined results: null or wordless texts and items match nothing; an item of fewer than five words is
-one shingle; an item that repeats an id is searched for each of its texts and the best match counts;
-rows that repeat a doc_id are searched each. Extra columns are ignored.
+one shingle; a document too short for one of an item's shingles does not match it; an item that repeats
+an id is searched for each of its texts and the best match counts; rows that repeat a doc_id are searched
+each. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -99,7 +103,12 @@ class ItemIndex:
             own = [(len(h), _shingles(h, size)) for h in hashed if min(len(h), shingle_words) == size]
             known = np.unique(np.concatenate([x for _, x in own]))
             holds = {n: np.isin(known, np.concatenate([x for m, x in own if m == n])) for n in {n for n, _ in own}}
-            self.known.append((size, known, holds))
+            numbers = [i for i, h in enumerate(hashed) if min(len(h), shingle_words) == size]
+            pairs = [np.unique(x) for _, x in own]
+            values, holders = np.concatenate(pairs), np.repeat(numbers, [len(x) for x in pairs])
+            order = np.argsort(values, kind="stable")
+            starts = np.append(np.searchsorted(values[order], known), len(values))
+            self.known.append((size, known, holds, starts, holders[order]))
         prints = np.array([_blocks(_sums(h)[-1:])[0] for h in hashed], dtype=np.uint16).reshape(-1, _BLOCKS)
         flips = np.array([sum(1 << b for b in chosen) for r in range(radius // _BLOCKS + 1)
                           for chosen in combinations(range(_WIDTH), r)], dtype=np.uint16)
@@ -121,17 +130,34 @@ class ItemIndex:
                 for item in own[apart.sum(1) <= self.radius]:
                     yield row, int(item)
 
+    def longer(self, n_words: int, size: int, held: np.ndarray, least: float) -> np.ndarray:
+        """The items of more than ``n_words`` words that can be similar to a whole document of so many, given
+        the items that hold each of its shingles."""
+        shared = np.bincount(held, minlength=len(self.items))
+        return np.flatnonzero((self.lengths > n_words) & (shared >= least * (self.lengths - size + 1) - 1e-9))
+
     def matches(self, text: str | None, least: float = SIMILARITY) -> dict[object, tuple[float, int, int]]:
         """For every item that ``text`` contains: (similarity, first word, words) of the best window."""
         words, best = words_of(text), {}
         hashes = _hashes(words)
-        for size, known, holds in self.known:
+
+        def compare(item: int, start: int, length: int) -> None:
+            key, wanted = self.items[item]
+            score = similarity(words[start:start + length], wanted, self.size)
+            if score >= least and (key not in best or (score, -start) > (best[key][0], -best[key][1])):
+                best[key] = (score, start, length)
+
+        for size, known, holds, first, holders in self.known:
             shingles = _shingles(hashes, size)
             if not len(shingles):
                 continue
             at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
             places = np.flatnonzero(known[at] == shingles)
             at = at[places]
+            if len(places) >= max(1, least * len(shingles) - 1e-9) and len(words) < self.lengths.max():
+                held = np.concatenate([holders[first[k]:first[k + 1]] for k in at])
+                for item in self.longer(len(words), size, held, least):
+                    compare(int(item), 0, len(words))
             for length, held in holds.items() if len(places) else ():
                 n = length - size + 1
                 need = math.ceil(least * n - 1e-9)
@@ -147,10 +173,7 @@ class ItemIndex:
                     sums = _sums(hashes[own[0]:own[-1] + length])
                     blocks = _blocks(sums[own - own[0] + length] - sums[own - own[0]])
                     for row, item in set(self.candidates(blocks, length)):
-                        start, (key, wanted) = int(own[row]), self.items[item]
-                        score = similarity(words[start:start + length], wanted, self.size)
-                        if score >= least and (key not in best or (score, -start) > (best[key][0], -best[key][1])):
-                            best[key] = (score, start, int(length))
+                        compare(item, int(own[row]), int(length))
         return best
 
 

@@ -122,6 +122,15 @@ def test_contamination_finds_passages_and_near_copies(spark):
     assert sorted(r.doc_id for r in contamination.drop_contaminated(table(spark, texts), benchmark).collect()) == [2, 3, 4, 6]
 
 
+def test_contamination_of_documents_shorter_than_an_item():
+    items = [prose(k, 64).split() for k in range(200)]
+    index = contamination.ItemIndex([(k, " ".join(words)) for k, words in enumerate(items)])
+    for k, words in enumerate(items):
+        assert index.matches(" ".join(words[:-2])) == {k: (58 / 60, 0, 62)}
+        assert index.matches(" ".join(words[12:])) == {k: (48 / 60, 0, 52)}
+        assert index.matches(" ".join(words[13:])) == {}
+
+
 def test_quality_on_held_out_rows(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     rows = quality.quality_report(spark, sf01).where("held_out").join(labels, "doc_id").collect()
