@@ -141,14 +141,15 @@ def convert(archives: DataFrame, folder: str, order: Column, least_bytes: int =
     """Write the records of ``archives`` as WARC files under the new ``folder`` and return their index.
 
     Of equal payloads of at least ``least_bytes``, the record with the smallest ``order``, an expression
-    over the records' columns, is written whole and the others refer to it."""
+    over the records' columns, is written whole and the others refer to it. ``archives`` is read twice and
+    must give the same names and contents each time, as files and stored tables do."""
     records = read_arcs(archives)
     place = F.struct(order.alias("order"), "record_id")
-    light = checkpoint(records.select("record_id", "payload_digest", "payload_bytes", place.alias("place")))
+    light = checkpoint(records.select("payload_digest", "payload_bytes", place.alias("place")))
     long = light.where(F.col("payload_bytes") >= least_bytes)
     first = checkpoint(long.groupBy("payload_digest").agg(F.min("place").alias("first")))
     later = long.join(first, "payload_digest").where("place.record_id != first.record_id").select(
-        "record_id", F.col("first.record_id").alias("refers_to"))
+        "place.record_id", F.col("first.record_id").alias("refers_to"))
     marked = records.join(later, "record_id", "left")
     payload = F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload")
 
