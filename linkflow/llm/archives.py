@@ -35,6 +35,7 @@ from linkflow.runtime import checkpoint
 #: Number of header fields by ARC version.
 ARC_FIELDS = {b"1": 5, b"2": 10}
 _BATCH_BYTES = 16 << 20
+_EMPTY_LINE = re.compile(rb"\r?\n\r?\n")
 _RECORD = pa.schema([("record_id", pa.string()), ("uri", pa.string()), ("date", pa.string()), ("content_type", pa.string()),
                      ("record_type", pa.string()), ("http_head", pa.binary()), ("payload", pa.binary()),
                      ("payload_digest", pa.string()), ("payload_bytes", pa.int64())])
@@ -49,6 +50,13 @@ def digest(data: bytes) -> str:
     return b32encode(sha1(data).digest()).decode()
 
 
+def split_http(body: bytes) -> tuple[bytes, bytes]:
+    """The head of an HTTP message with its closing empty line, and the payload. Lines end in CR LF or LF."""
+    gap = _EMPTY_LINE.search(body)
+    end = gap.end() if gap else len(body)
+    return body[:end], body[end:]
+
+
 def parse_arc(content: bytes, name: str = "") -> Iterator[tuple]:
     """The records of an uncompressed ARC file as rows of ``RECORD``, without its version block."""
     at, fields = 0, 0
@@ -67,11 +75,11 @@ def parse_arc(content: bytes, name: str = "") -> Iterator[tuple]:
         else:
             uri, date, kind = (header[i].decode("utf-8", "replace") for i in (0, 2, 3))
             http = uri.startswith(("http:", "https:")) and body.startswith(b"HTTP/")
-            head, gap, payload = body.partition(b"\r\n\r\n") if http else (b"", b"", body)
+            head, payload = split_http(body) if http else (b"", body)
             found = digest(payload)
             record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{uri} {date} {digest(head)} {found} {name} {at}").urn
             yield (f"<{record_id}>", uri, datetime.strptime(date[:14], "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ"), kind,
-                   "response" if http else "resource", head + gap, payload, found, len(payload))
+                   "response" if http else "resource", head, payload, found, len(payload))
         at = end + (content[end:end + 1] == b"\n")
 
 
@@ -172,7 +180,7 @@ def read_warcs(index: DataFrame) -> DataFrame:
                 raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
             http = fields["Content-Type"].startswith("application/http")
             yield (fields["WARC-Record-ID"], fields["WARC-Target-URI"], fields["WARC-Type"],
-                   block.partition(b"\r\n\r\n")[0].decode("utf-8", "replace") if http else None,
+                   split_http(block)[0].rstrip(b"\r\n").decode("utf-8", "replace") if http else None,
                    fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["X-Payload-Length"]), fields.get("WARC-Refers-To"))
 
     return read_records(index, parse, "record_id string, uri string, record_type string, http_head string, "

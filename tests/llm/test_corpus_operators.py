@@ -222,6 +222,22 @@ def test_arc_versions_and_revisits(spark):
         list(parse_arc(files[0][1][:-5]))
 
 
+def test_arc_heads_end_at_the_first_empty_line(spark):
+    names = b"1 0 x\nURL IP Date Type Length\n"
+    content = b"filedesc://f 0.0.0.0 20200102030405 text/plain %d\n%s\n" % (len(names), names)
+    ends = [b"\r\n", b"\n"]
+    for key, end in enumerate(ends):
+        body = end.join([b"HTTP/1.1 200 OK", b"X-Id: %d" % key, b"", b"page %d\n\nmore\r\n\r\nend" % key])
+        content += b"http://a/%d 1.2.3.4 20200102030405 text/html %d\n%s\n" % (key, len(body), body)
+    index = convert(spark.createDataFrame([("a", content)], "name string, content binary"), fresh_dir(spark, "warc"),
+                    http_header("X-Id").cast("long"))
+    rows = {r.uri: r for r in read_warcs(index).collect()}
+    for key, end in enumerate(ends):
+        row = rows[f"http://a/{key}"]
+        assert row.record_type == "response" and row.payload_digest == digest(b"page %d\n\nmore\r\n\r\nend" % key)
+        assert row.http_head == f"HTTP/1.1 200 OK{end.decode()}X-Id: {key}"
+
+
 def test_shards_are_even_and_keep_equal_texts(spark):
     texts = [None, ""] + [f"text {i % 40}" for i in range(200)] + ["hot"] * 100
     rows = shards.shard_documents(table(spark, texts), shards=4).collect()
