@@ -3,7 +3,8 @@
 An ARC file starts with a version block that names the fields of its record headers. Version 1 headers
 have five fields (URL, IP address, date, content type, length), version 2 headers ten, with the length
 last in both. ``parse_arc`` follows the declared lengths. Every record gets what WARC asks for and ARC
-lacks: a record id made from its URL, date and content, an ISO date, a type and SHA-1 digests.
+lacks: a record id made from its URL, date and content, an ISO date, a type and SHA-1 digests. The IP
+address is kept; ``-`` stands for none.
 
 ``convert`` marks records whose payload an earlier record holds as revisits. Which one comes first is
 found by a pre-aggregated minimum over (digest, order); payloads are shuffled once, by record id, so a
@@ -36,13 +37,13 @@ from linkflow.runtime import checkpoint
 ARC_FIELDS = {b"1": 5, b"2": 10}
 _BATCH_BYTES = 16 << 20
 _EMPTY_LINE = re.compile(rb"\r?\n\r?\n")
-_RECORD = pa.schema([("record_id", pa.string()), ("uri", pa.string()), ("date", pa.string()), ("content_type", pa.string()),
-                     ("record_type", pa.string()), ("http_head", pa.binary()), ("payload", pa.binary()),
+_RECORD = pa.schema([("record_id", pa.string()), ("uri", pa.string()), ("ip_address", pa.string()), ("date", pa.string()),
+                     ("content_type", pa.string()), ("record_type", pa.string()), ("http_head", pa.binary()), ("payload", pa.binary()),
                      ("payload_digest", pa.string()), ("payload_bytes", pa.int64())])
-RECORD = ("record_id string, uri string, date string, content_type string, record_type string, http_head binary, "
-          "payload binary, payload_digest string, payload_bytes long")
-_READ = pa.schema([("record_id", pa.string()), ("uri", pa.string()), ("record_type", pa.string()), ("http_head", pa.string()),
-                   ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("refers_to", pa.string())])
+RECORD = ("record_id string, uri string, ip_address string, date string, content_type string, record_type string, "
+          "http_head binary, payload binary, payload_digest string, payload_bytes long")
+_READ = pa.schema([("record_id", pa.string()), ("uri", pa.string()), ("ip_address", pa.string()),
+                   ("record_type", pa.string()), ("http_head", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("refers_to", pa.string())])
 
 
 def digest(data: bytes) -> str:
@@ -73,12 +74,13 @@ def parse_arc(content: bytes, name: str = "") -> Iterator[tuple]:
         if not fields:
             fields = ARC_FIELDS[body[:1]]
         else:
-            uri, date, kind = (header[i].decode("utf-8", "replace") for i in (0, 2, 3))
+            uri, address, date, kind = (field.decode("utf-8", "replace") for field in header[:4])
             http = uri.startswith(("http:", "https:")) and body.startswith(b"HTTP/")
             head, payload = split_http(body) if http else (b"", body)
             found = digest(payload)
             record_id = uuid.uuid5(uuid.NAMESPACE_URL, f"{uri} {date} {digest(head)} {found} {name} {at}").urn
-            yield (f"<{record_id}>", uri, datetime.strptime(date[:14], "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ"), kind,
+            yield (f"<{record_id}>", uri, None if address in ("", "-") else address,
+                   datetime.strptime(date[:14], "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ"), kind,
                    "response" if http else "resource", head, payload, found, len(payload))
         at = end + (content[end:end + 1] == b"\n")
 
@@ -120,6 +122,7 @@ def warc_record(row: dict) -> bytes:
     fields = {
         "WARC-Type": "revisit" if revisit else row["record_type"],
         "WARC-Record-ID": row["record_id"], "WARC-Target-URI": row["uri"], "WARC-Date": row["date"],
+        "WARC-IP-Address": row["ip_address"],
         "Content-Type": "application/http; msgtype=response" if http else row["content_type"],
         "WARC-Payload-Digest": f"sha1:{row['payload_digest']}", "WARC-Block-Digest": f"sha1:{digest(block)}",
         "WARC-Refers-To": row["refers_to"],
@@ -169,8 +172,8 @@ def convert(archives: DataFrame, folder: str, order: Column, least_bytes: int =
 
 
 def read_warcs(index: DataFrame) -> DataFrame:
-    """(record_id, uri, record_type, http_head, payload_digest, payload_bytes, refers_to) of every record,
-    read from the files; a block that does not fit its digest raises ValueError."""
+    """(record_id, uri, ip_address, record_type, http_head, payload_digest, payload_bytes, refers_to) of every
+    record, read from the files; a block that does not fit its digest raises ValueError."""
     def parse(data: bytes, before: int) -> Iterator[tuple]:
         for record in members(data):
             head, _, rest = record.partition(b"\r\n\r\n")
@@ -179,9 +182,9 @@ def read_warcs(index: DataFrame) -> DataFrame:
             if fields["WARC-Block-Digest"] != f"sha1:{digest(block)}":
                 raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
             http = fields["Content-Type"].startswith("application/http")
-            yield (fields["WARC-Record-ID"], fields["WARC-Target-URI"], fields["WARC-Type"],
+            yield (fields["WARC-Record-ID"], fields["WARC-Target-URI"], fields.get("WARC-IP-Address"), fields["WARC-Type"],
                    split_http(block)[0].rstrip(b"\r\n").decode("utf-8", "replace") if http else None,
                    fields["WARC-Payload-Digest"].removeprefix("sha1:"), int(fields["X-Payload-Length"]), fields.get("WARC-Refers-To"))
 
-    return read_records(index, parse, "record_id string, uri string, record_type string, http_head string, "
-                        "payload_digest string, payload_bytes long, refers_to string", _READ)
+    return read_records(index, parse, "record_id string, uri string, ip_address string, record_type string, "
+                        "http_head string, payload_digest string, payload_bytes long, refers_to string", _READ)

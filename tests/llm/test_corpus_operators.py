@@ -210,13 +210,15 @@ def test_arc_versions_and_revisits(spark):
         out = b"filedesc://f 0.0.0.0 20200102030405 text/plain%s %d\n%s\n" % (more, len(names), names)
         for key, payload in records:
             body = b"HTTP/1.1 200 OK\r\nX-Id: %d\r\n\r\n%s" % (key, payload)
-            out += b"http://a/%d 1.2.3.4 20200102030405 text/html%s %d\n%s\n" % (key, more, len(body), body)
+            address = b"-" if key == 4 else b"1.2.3.%d" % key
+            out += b"http://a/%d %s 20200102030405 text/html%s %d\n%s\n" % (key, address, more, len(body), body)
         return out
     files = [("a", archive(1, [(3, b"same"), (1, b"line\n\r\n\r\nline")])), ("b", archive(2, [(2, b"same"), (4, b"")]))]
     index = convert(spark.createDataFrame(files, "name string, content binary"), fresh_dir(spark, "warc"),
                     http_header("X-Id").cast("long"))
     rows = {int(r.id): r for r in read_warcs(index).withColumn("id", http_header("X-Id")).collect()}
     assert {k: r.record_type for k, r in rows.items()} == {1: "response", 2: "response", 3: "revisit", 4: "response"}
+    assert {k: r.ip_address for k, r in rows.items()} == {1: "1.2.3.1", 2: "1.2.3.2", 3: "1.2.3.3", 4: None}
     assert rows[3].refers_to == rows[2].record_id and rows[3].payload_digest == digest(b"same") and rows[3].payload_bytes == 4
     with pytest.raises(ValueError):
         list(parse_arc(files[0][1][:-5]))
