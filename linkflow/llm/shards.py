@@ -6,6 +6,8 @@ shard where most of them are if that cuts fewer links than staying. How many may
 another follows from a table of shards x shards counts, so that linked documents never outgrow a shard.
 A hash of id and round picks who goes, so no list of wishes is sorted or gathered. In a round only half of
 the documents may move, and those whose neighbours all have smaller ids, so that linked ones seldom swap.
+Rounds go on until no document wants to move or ``IDLE_ROUNDS`` in a row have cut no fewer links, as when
+the wanted shards are full; one idle round may be chance. The placement that cuts the fewest links counts.
 Documents without links stay out of this; they fill what the others leave.
 
 A last pass makes the sizes exact: shards hold equal numbers of documents, at most one apart. Rows are
@@ -21,6 +23,7 @@ are ignored.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +32,7 @@ from linkflow.llm.tables import read_text_table
 from linkflow.runtime import checkpoint
 
 SHARDS = 16
-ROUNDS = 6
+IDLE_ROUNDS = 4
 
 
 def text_links(texts: DataFrame) -> DataFrame:
@@ -57,14 +60,14 @@ def first_shard(shards: int) -> Column:
     return F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int")
 
 
-def propagate(links: DataFrame, limit: int, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
-    """(node, shard) for every linked node after ``rounds`` rounds of label propagation, with about
-    ``limit`` nodes a shard at most."""
+def propagate(links: DataFrame, limit: int, shards: int = SHARDS, idle_rounds: int = IDLE_ROUNDS) -> DataFrame:
+    """(node, shard) for every linked node after label propagation, with about ``limit`` nodes a shard at most."""
     both = checkpoint(links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     placed = checkpoint(both.select(F.col("a").alias("node")).distinct().select("node", first_shard(shards).alias("shard")))
     if both.isEmpty():
         return placed
-    for number in range(rounds):
+    best, most, idle = placed, -1, 0
+    for number in count():
         near = both.join(placed.withColumnRenamed("node", "b"), "b").groupBy("a", "shard").agg(
             F.count(F.lit(1)).alias("count"), F.max("b").alias("top"))
         tie = F.struct(F.col("count").alias("n"), (-F.col("shard")).alias("low"))
@@ -73,19 +76,24 @@ def propagate(links: DataFrame, limit: int, shards: int = SHARDS, rounds: int =
         voted = placed.join(liked.withColumnRenamed("a", "node"), "node", "left")
         stay = F.coalesce(F.try_element_at("counts", "shard"), F.lit(0))
         awake = (F.pmod(F.xxhash64("node", F.lit(number)), F.lit(2)) == 0) | (F.col("top") < F.col("node"))
-        wish = F.when(awake & (F.col("best.n") > stay), (-F.col("best.low")).cast("int"))
-        voted = checkpoint(voted.select("node", "shard", wish.alias("wish")))
-        counts = voted.groupBy("shard", "wish").count().collect()  # at most shards x (shards + 1) rows
+        wants = F.col("best.n") > stay
+        wish = F.when(awake & wants, (-F.col("best.low")).cast("int"))
+        voted = checkpoint(voted.select("node", "shard", wish.alias("wish"), wants.alias("wants"), stay.alias("stay")))
+        counts = voted.groupBy("shard", "wish").agg(  # at most shards x (shards + 1) rows
+            F.count(F.lit(1)).alias("count"), F.max("wants").alias("wants"), F.sum("stay").alias("whole")).collect()
+        whole = sum(r["whole"] for r in counts)  # twice the links that are not cut
+        best, most, idle = (placed, whole, 0) if whole > most else (best, most, idle + 1)
+        if idle == idle_rounds or not any(r["wants"] for r in counts):
+            return best
         sizes = [sum(r["count"] for r in counts if r["shard"] == k) for k in range(shards)]
         wishes = {(r["shard"], r["wish"]): r["count"] for r in counts if r["wish"] is not None}
         if not wishes:
-            break
+            continue
         granted = quotas(wishes, sizes, limit)
         chance = F.create_map(*[F.lit(v) for (i, j), share in sorted(granted.items()) for v in (i * shards + j, share)])
         draw = F.pmod(F.xxhash64("node", F.lit("draw"), F.lit(number)), F.lit(1 << 30)) / float(1 << 30)
         moves = F.col("wish").isNotNull() & (draw < F.try_element_at(chance, F.col("shard") * shards + F.col("wish")))
         placed = checkpoint(voted.select("node", F.when(moves, F.col("wish")).otherwise(F.col("shard")).alias("shard")))
-    return placed
 
 
 def level(placed: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -122,7 +130,7 @@ def level(placed: DataFrame, shards: int = SHARDS) -> DataFrame:
     return rows.select(*[c for c in placed.columns if c != "shard"], shard.cast("int").alias("shard"), slot.alias("slot"))
 
 
-def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """(doc_id, size, text_crc32, law, shard, slot, grown_shard): every row's shard and place in it.
 
     Equal texts are linked. ``law`` is ``rows``: the shards' row counts are at most one apart."""
@@ -132,7 +140,7 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     rows = checkpoint(rows.withColumn("node", F.monotonically_increasing_id()))
     links = checkpoint(text_links(rows.select("node", "digest")))
     linked = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("group")).distinct()
-    moved = propagate(links, math.ceil(rows.count() / shards), shards, rounds).join(linked, "node")
+    moved = propagate(links, math.ceil(rows.count() / shards), shards).join(linked, "node")
     placed = rows.select("node").join(moved, "node", "left").select(
         "node", "group", F.coalesce("shard", first_shard(shards)).alias("shard"))
     leveled = level(placed, shards)

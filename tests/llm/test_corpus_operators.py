@@ -240,6 +240,12 @@ def test_arc_heads_end_at_the_first_empty_line(spark):
         assert row.http_head == f"HTTP/1.1 200 OK{end.decode()}X-Id: {key}"
 
 
+def test_linked_groups_that_fit_end_in_one_shard(spark):
+    links = spark.range(6_000).where("id % 4 > 0").select((F.col("id") - F.col("id") % 4).alias("a"), F.col("id").alias("b"))
+    placed = shards.propagate(links, limit=5_000).groupBy(F.floor(F.col("node") / 4)).agg(F.countDistinct("shard").alias("n"))
+    assert {r.n: r["count"] for r in placed.groupBy("n").count().collect()} == {1: 1_500}
+
+
 def test_shards_are_even_and_keep_equal_texts(spark):
     texts = [None, ""] + [f"text {i % 40}" for i in range(200)] + ["hot"] * 100
     rows = shards.shard_documents(table(spark, texts), shards=4).collect()
