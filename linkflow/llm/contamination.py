@@ -28,12 +28,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.llm.tables import read_text_table
@@ -177,18 +178,23 @@ class ItemIndex:
         return best
 
 
+def item_indexes(benchmark: DataFrame, item_block: int = ITEM_BLOCK) -> Iterator[ItemIndex]:
+    """The items in blocks of about ``item_block``."""
+    blocks = max(1, math.ceil(benchmark.count() / item_block))
+    for block in range(blocks):
+        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        yield ItemIndex([(r["item_id"], r["text"]) for r in items.select("item_id", "text").collect()])
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY,
                  item_block: int = ITEM_BLOCK) -> DataFrame:
     """(doc_id, item_id, similarity, first_word, n_words): every benchmark item found in a document."""
     id_kind, item_kind = (d.schema[c].dataType.simpleString() for d, c in ((docs, "doc_id"), (benchmark, "item_id")))
     schema = f"doc_id {id_kind}, item_id {item_kind}, similarity double, first_word long, n_words long"
     texts = docs.select("doc_id", F.col("text").cast("string"))
-    blocks = max(1, math.ceil(benchmark.count() / item_block))
-
-    def search(block: int) -> DataFrame:
-        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        index = ItemIndex([(r["item_id"], r["text"]) for r in items.select("item_id", "text").collect()])
+    item_arrow = benchmark.select("item_id").limit(0).toArrow().schema.field(0).type
 
+    def search(index: ItemIndex) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             target = None
             for batch in batches:
@@ -199,19 +205,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARIT
                 columns = list(zip(*rows)) or [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, target)], schema=target)
 
-        item_arrow = items.select("item_id").limit(0).toArrow().schema.field(0).type
         return texts.mapInArrow(run, schema)
 
-    found = search(0)
-    for block in range(1, blocks):
-        found = found.unionByName(search(block))
-    return found
+    return reduce(DataFrame.unionByName, map(search, item_indexes(benchmark, item_block)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item, with all their columns."""
-    leaks = contaminated(docs, benchmark).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["_id"]), "left_anti")
+    """The rows of ``docs`` that contain no benchmark item, with all their columns. Every row is judged by
+    its own text, also when ids are null or repeated."""
+    def free_of(index: ItemIndex) -> Column:
+        def free(texts: pa.Array) -> pa.Array:
+            return pa.array([not index.matches(t.as_py()) for t in texts], pa.bool_())
+
+        return F.arrow_udf(free, "boolean")(F.col("text").cast("string"))
+
+    for index in item_indexes(benchmark):
+        docs = docs.where(free_of(index))
+    return docs
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,6 +139,20 @@ def test_quality_on_held_out_rows(spark, sf01):
     assert quality.drop_poor_documents(docs, labels.limit(0)).count() == len(ODD)
 
 
+def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark, sf01):
+    clean, item = prose(60), prose(61, 60)
+    docs = table(spark, [clean, item, clean, item, clean], [None, None, 1, 1, 2])
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    stay = contamination.drop_contaminated(docs, benchmark)
+    assert stay.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in stay.collect()) == Counter([(None, clean), (1, clean), (2, clean)])
+    given, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    one_id = given.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, F.col("doc_id"))).unionByName(given)
+    model = quality.fit_quality(one_id, labels)
+    want = quality.score_quality(one_id, model).where(F.col("score") >= quality.ACCEPT).count()
+    assert 0 < want < one_id.count() and quality.drop_poor_documents(one_id, labels).count() == want
+
+
 def test_piece_chunks_give_the_best_score(spark):
     rng = random.Random(5)
     texts = ["", None, "hello world", "  two  spaces\n", "▁ itself", "漢字 😀", "nospaces" * 40, "=" * 77, " " * 70,
