@@ -11,11 +11,20 @@ Matrices combine associatively in the (max, +) algebra: groups of ``FAN`` chunks
 by level, then the chosen states travel back down, and each chunk is traced by itself between its two
 states. No task ever holds a whole giant text until its ids become one row.
 
+Of cuts with equal scores, the one whose last piece is longest counts, then the one whose last piece but
+one is longest, and so on. Matrices carry, next to the scores, in which order this rule puts the states at
+a chunk's start, so a text has the same ids however it is split. Scores are multiples of 1/1024, which add
+up without rounding.
+
+The other texts are encoded and decoded again in one pass over the rows, in slices of about ``SLICE``
+characters, so a task holds little besides the batch that Spark hands it.
+
 One space leads the text. The vocabulary writes a space as U+2581; that character itself has no piece.
 Characters without a piece are written as UTF-8 byte pieces, so decoding gives back every text exactly.
 
 Defined results: null and empty texts have no pieces and decode to an empty text; repeated rows are
-encoded each; an empty table gives an empty result. ``encode`` keeps all columns and adds ``pieces``.
+encoded each; an empty table gives an empty result. ``encode`` keeps all columns and adds ``pieces`` and
+``exact``, which replace columns of these names.
 """
 
 from __future__ import annotations
@@ -29,8 +38,10 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
 from linkflow.llm.tables import read_text_table
 from linkflow.llm.word_cache import WordCache
@@ -38,6 +49,7 @@ from linkflow.runtime import checkpoint
 
 CHUNK = 1 << 15
 FAN = 64
+SLICE = 1 << 20
 #: A word with the spaces before it.
 _UNIT = re.compile(" *[^ ]+| +")
 _NONE = -np.inf
@@ -59,7 +71,7 @@ class Vocabulary(WordCache):
         if len(self.bytes) < 256:
             raise ValueError("the vocabulary needs a piece for every byte")
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
-        self.scores = {self.names[i].replace("▁", " "): (model.get_score(i), i) for i in plain}
+        self.scores = {self.names[i].replace("▁", " "): (round(model.get_score(i) * 1024) / 1024, i) for i in plain}
         if any(re.search("[^ ] ", name) for name in self.scores):
             raise ValueError("a piece reaches over the start of a word")
         #: The score of every piece; beginnings of pieces that are none themselves cannot win.
@@ -124,24 +136,46 @@ class Vocabulary(WordCache):
         """Ids, as 32-bit integers, of a text that begins at the start of a word."""
         return b"".join(map(self.__getitem__, _UNIT.findall(text)))
 
+    def path(self, back: list[int], end: int) -> tuple[int, ...]:
+        """Where the pieces of a path begin, from ``end`` backwards. Of two such paths the smaller one counts."""
+        places = [end]
+        while back[places[-1]] >= 0:
+            places.append(back[places[-1]])
+        return tuple(places)
+
     def transfer(self, chunk: str, size: int) -> np.ndarray:
-        """Best scores from every entry state to every exit state of a chunk of ``size`` characters;
-        ``chunk`` holds a few more, which its last piece may take."""
-        matrix = np.full((self.reach, self.reach), _NONE)
+        """Best scores from every entry state to every exit state of a chunk of ``size`` characters, and
+        for every exit state the order in which paths from the entry states count at equal scores;
+        ``chunk`` holds a few more characters, which its last piece may take."""
+        reach = self.reach
+        scores = np.full((reach, reach), _NONE)
+        paths = [[()] * reach for _ in range(reach)]
         borders = _borders(chunk, size)
-        for a in range(self.reach):
-            if a >= size:
-                matrix[a, a - size] = 0.0
-            elif borders is None:
-                ends = self.best(chunk, a, size)[0][size:size + self.reach]
-                matrix[a, :len(ends)] = ends
-        if borders:  # every path passes both, so what lies between is the same for all states
-            first, last = borders
-            inner = sum(self.best(unit)[0][-1] for unit in _UNIT.findall(chunk[first:last]))
-            ends = np.array(self.best(chunk[last:], 0, size - last)[0][size - last:][:self.reach])
-            for a in range(min(self.reach, first + 1)):
-                matrix[a, :len(ends)] = self.best(chunk[:first], a)[0][first] + inner + ends
-        return matrix
+        # Every path passes both borders, so what lies between them is the same for all states.
+        first, last = borders or (size, 0)
+        inner = sum(self.best(unit)[0][-1] for unit in _UNIT.findall(chunk[first:last]))
+        ends = np.full(reach, _NONE)
+        if borders:
+            found = self.best(chunk[last:], 0, size - last)[0][size - last:][:reach]
+            ends[:len(found)] = found
+        for a in range(reach):
+            if borders:
+                if a <= first:
+                    score, back = self.best(chunk[:first], a)
+                    scores[a] = score[first] + inner + ends
+                    paths[a] = [self.path(back, first)] * reach
+            elif a >= size:
+                scores[a, a - size], paths[a][a - size] = 0.0, (a,)
+            else:
+                score, back = self.best(chunk, a, size)
+                for b in range(min(reach, len(chunk) - size + 1)):
+                    scores[a, b] = score[size + b]
+                    if score[size + b] > _NONE:
+                        paths[a][b] = self.path(back, size + b)
+        order = np.empty((reach, reach))
+        for b in range(reach):
+            order[sorted(range(reach), key=lambda a: paths[a][b]), b] = np.arange(reach)
+        return np.stack([scores, order])
 
     def trace(self, chunk: str, size: int, a: int, b: int) -> bytes:
         """The ids of a chunk's best path between two states."""
@@ -176,17 +210,14 @@ def _lists(parts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), dtype=np.int32)))
 
 
-def _encode_text(model_file: str):
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        words = vocabulary(model_file)
-        return _lists([words.encode(" " + t) if t else b"" for t in texts.to_pylist()])
-    return encoded.asNondeterministic()  # else Spark encodes once for every use of the column
-
-
-def through(product: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The (max, +) product of two transfer matrices."""
-    return (product[:, :, None] + matrix[None]).max(axis=1)
+def through(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The (max, +) product of two transfer matrices, with the order of its entry states."""
+    ways = left[0][:, :, None] + right[0][None]
+    scores = ways.max(axis=1)
+    via = np.where(ways == scores[:, None], right[1][None], np.inf).argmin(axis=1)
+    entry, leave = np.indices(scores.shape)
+    order = np.lexsort((left[1][entry, via], right[1][via, leave]), axis=0)
+    return np.stack([scores, order.argsort(axis=0)])
 
 
 def _giant_pieces(giant: DataFrame, model_file: str, chunk: int) -> DataFrame:
@@ -216,7 +247,7 @@ def _giant_pieces(giant: DataFrame, model_file: str, chunk: int) -> DataFrame:
                        zip(*(x.to_pylist() for x in (texts, sizes, entries, exits)))])
 
     def square(values) -> np.ndarray:
-        return np.asarray(values, dtype=float).reshape(reach, reach)
+        return np.asarray(values, dtype=float).reshape(2, reach, reach)
 
     def combine(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group, product = group.sort_values("k"), None
@@ -230,9 +261,10 @@ def _giant_pieces(giant: DataFrame, model_file: str, chunk: int) -> DataFrame:
         score, back = np.full(reach, _NONE), []
         score[group["a"].iloc[0]] = 0.0
         for values in group["m"]:
-            ways = score[:, None] + square(values)
-            back.append(ways.argmax(axis=0))
+            scores, order = square(values)
+            ways = score[:, None] + scores
             score = ways.max(axis=0)
+            back.append(np.where(ways == score, order, np.inf).argmin(axis=0))
         states = [int(group["b"].iloc[0])]
         for came in reversed(back):
             states.append(int(came[states[-1]]))
@@ -256,18 +288,49 @@ def _giant_pieces(giant: DataFrame, model_file: str, chunk: int) -> DataFrame:
     return traced.groupBy("_row").agg(whole.alias("pieces"))
 
 
+def _decode(ids: bytes, raw: list[bytes]) -> bytes:
+    return b"".join(map(raw.__getitem__, np.frombuffer(ids, dtype=np.int32).tolist()))[1:]
+
+
+def _encode_usual(docs: DataFrame, schema: StructType, model_file: str) -> DataFrame:
+    """``docs`` with ``pieces`` and ``exact``; its last column is the text as a string."""
+    def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        low, held = 0, 0
+        for row, length in enumerate(pa.compute.binary_length(batch.columns[-1]).to_pylist()):
+            held += length
+            if held >= SLICE:
+                yield batch.slice(low, row + 1 - low)
+                low, held = row + 1, 0
+        if low < len(batch):
+            yield batch.slice(low)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary(model_file)
+        for batch in batches:
+            for part in slices(batch):
+                ids, exact = [], []
+                for text in part.columns[-1].to_pylist():
+                    ids.append(words.encode(" " + text) if text else b"")
+                    exact.append(_decode(ids[-1], words.raw) == text.encode("utf-8", "replace"))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], _lists(ids), pa.array(exact)], schema.names)
+
+    return docs.mapInArrow(run, schema)
+
+
 def encode(docs: DataFrame, model_file: str | None = None, chunk: int = CHUNK) -> DataFrame:
-    """``docs`` plus ``pieces``: the ids of the best cut of ``text``."""
+    """``docs`` plus ``pieces``, the ids of the best cut of ``text``, and ``exact``, whether they decode to it."""
     model_file = model_file or default_model()
-    columns = [F.col(f"`{c}`") for c in docs.columns if c != "pieces"]
+    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("pieces", "exact")])
+    schema = StructType([*kept.schema.fields]).add("pieces", ArrayType(IntegerType())).add("exact", BooleanType())
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     is_giant = F.char_length(text) >= chunk
-    usual = docs.where(~is_giant).select(*columns, _encode_text(model_file)(text).alias("pieces"))
-    giant = checkpoint(docs.where(is_giant).select(*columns, F.monotonically_increasing_id().alias("_row")))
+    usual = _encode_usual(kept.where(~is_giant).select("*", text.alias("pieces")), schema, model_file)
+    giant = checkpoint(kept.where(is_giant).select(
+        F.struct("*").alias("doc"), text.alias("text"), F.monotonically_increasing_id().alias("_row")))
     if giant.isEmpty():
         return usual
-    found = giant.join(_giant_pieces(giant, model_file, chunk), "_row").select(*columns, "pieces")
-    return usual.unionByName(found)
+    found = giant.join(_giant_pieces(giant, model_file, chunk), "_row")
+    return usual.unionByName(found.select("doc.*", "pieces", (decoded(F.col("pieces"), model_file) == F.col("text")).alias("exact")))
 
 
 def decoded(pieces: Column, model_file: str | None = None) -> Column:
@@ -277,17 +340,15 @@ def decoded(pieces: Column, model_file: str | None = None) -> Column:
     @F.arrow_udf("string")
     def text_of(rows: pa.Array) -> pa.Array:
         raw = vocabulary(model_file).raw
-        ends, flat = rows.offsets.to_numpy(), rows.values.to_numpy(zero_copy_only=False)
-        texts = (b"".join(map(raw.__getitem__, flat[a:b].tolist())) for a, b in zip(ends[:-1], ends[1:]))
-        return pa.array([t[1:].decode("utf-8", "replace") for t in texts], pa.string())
+        return pa.array([_decode(np.asarray(ids.values, dtype=np.int32).tobytes(), raw).decode("utf-8", "replace")
+                         for ids in rows], pa.string())
     return text_of(pieces)
 
 
 def encode_and_verify(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """(doc_id, pieces, n_pieces, exact): ``exact`` tells whether decoding gives the text back."""
     coded = encode(docs.select("doc_id", "text"), model_file)
-    same = decoded(F.col("pieces"), model_file) == F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return coded.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"), same.alias("exact"))
+    return coded.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"), "exact")
 
 
 def piece_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,17 +153,19 @@ def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark, sf01
     assert 0 < want < one_id.count() and quality.drop_poor_documents(one_id, labels).count() == want
 
 
-def test_piece_chunks_give_the_best_score(spark):
+def test_pieces_do_not_depend_on_chunks(spark):
     rng = random.Random(5)
-    texts = ["", None, "hello world", "  two  spaces\n", "▁ itself", "漢字 😀", "nospaces" * 40, "=" * 77, " " * 70,
-             "".join(rng.choice("ab ▁é\n") for _ in range(700))]
-    docs = table(spark, texts)
-    whole, cut = (pieces.encode(docs, chunk=n) for n in (1 << 20, 64))
-    words = pieces.vocabulary(pieces.default_model())
-    score = lambda ids: sum(words.scores.get(words.names[i].replace("▁", " "), (words.fallback,))[0] for i in ids)
-    assert {r.doc_id: score(r.pieces) for r in whole.collect()} == {r.doc_id: score(r.pieces) for r in cut.collect()}
-    back = {r.doc_id: r.t for r in cut.select("doc_id", pieces.decoded(F.col("pieces")).alias("t")).collect()}
+    texts = ["", None, "hello world", "  two  spaces\n", "▁ itself", "漢字 😀", "nospaces" * 40, "=" * 77, " " * 70, "a" * 200]
+    texts += ["".join(rng.choice(letters) for _ in range(300)) for letters in ("ab ▁é\n", "abcdefgh", "thein", "aab") for _ in range(6)]
+    docs = table(spark, texts).withColumnRenamed("lang", "_row")
+    cuts = [pieces.encode(docs, chunk=n) for n in (1 << 20, 64, 37, 5)]
+    assert cuts[0].columns == cuts[1].columns == [*docs.columns, "pieces", "exact"]
+    whole, *split = ({r.doc_id: tuple(r.pieces) for r in cut.collect()} for cut in cuts)
+    assert all(ids == whole for ids in split)
+    assert all(r.exact for cut in cuts for r in cut.collect())
+    back = {r.doc_id: r.t for r in cuts[1].select("doc_id", pieces.decoded(F.col("pieces")).alias("t")).collect()}
     assert back == {i: t or "" for i, t in enumerate(texts)}
+    assert pieces.encode_and_verify(docs.limit(0)).count() == 0
 
 
 def test_best_cut_against_all_cuts():
