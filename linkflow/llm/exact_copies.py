@@ -71,7 +71,9 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     stay = docs.join(names, docs["doc_id"].eqNullSafe(names["_keep_id"]) & (sha == names["_keep_sha"]), "left_semi")
     if kept.groupBy("_keep_id", "_keep_sha").count().where("count > 1").isEmpty():
         return stay
-    return stay.withColumn("_same", norm_hash).dropDuplicates(["doc_id", "_same"]).drop("_same")
+    names = [f"c{i}" for i in range(len(docs.columns))]  # so that no column of the caller can clash
+    once = stay.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)], norm_hash.alias("hash"))
+    return once.dropDuplicates([names[docs.columns.index("doc_id")], "hash"]).drop("hash").toDF(*docs.columns)
 
 
 def exact_copy_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,14 +58,16 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp): the fingerprint of every row as a signed BIGINT with the same bits."""
+    """(doc_id, text_hash, fp): the fingerprint of every row as a signed BIGINT with the same bits, and a
+    hash that tells rows with the same id apart."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))], ["doc_id", "fp"])
+            values = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(2)], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(values.view(np.int64))], ["doc_id", "text_hash", "fp"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(run, f"doc_id {kind}, fp bigint")
+    rows = docs.select("doc_id", F.xxhash64("text"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, f"doc_id {kind}, text_hash bigint, fp bigint")
 
 
 class Probe(NamedTuple):
@@ -202,26 +204,40 @@ def fingerprint_links(prints: DataFrame, max_distance: int = MAX_DISTANCE, crowd
     return pairs.unionByName(stars).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
-                          max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """(doc_id, fingerprint, component_id): ``component_id`` is the smallest doc_id that a chain of
-    links reaches, the row's own included."""
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """(doc_id, text_hash, fp, root, component_id) of every row; ``root`` names its group."""
     prints = checkpoint(fingerprints(docs, shingle_words))
     distinct = checkpoint(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     roots = component_roots(fingerprint_links(distinct, max_distance), "a", "b")
     placed = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").select(
         "fp", "first_id", F.coalesce("root", "fp").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = checkpoint(placed.join(smallest, "root").select("fp", "component_id"))
-    return prints.join(groups, "fp").select(
+    return prints.join(checkpoint(placed.join(smallest, "root").select("fp", "root", "component_id")), "fp")
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                          max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """(doc_id, fingerprint, component_id): ``component_id`` is the smallest doc_id that a chain of
+    links reaches, the row's own included; null if none of the group has an id."""
+    return _grouped(docs, shingle_words, max_distance).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest id, with all its columns."""
-    groups = near_duplicate_groups(docs)
-    stay = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["_id"]), "left_semi")
+    """One row of each near-duplicate group, with all its columns: the one with the smallest id.
+
+    Rows are judged by id and text together. Where several rows of a group have the smallest id, one of them
+    stays; a row with a null id stays only if no other row of its group has one."""
+    first = _grouped(docs, SHINGLE_WORDS, MAX_DISTANCE).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = checkpoint(first.groupBy("root", "component_id").agg(
+        F.min("text_hash").alias("kept_hash"), F.count(F.lit(1)).alias("rows")))
+    own_id, own_hash = docs["doc_id"], F.xxhash64(docs["text"])
+    stay = docs.join(kept, own_id.eqNullSafe(kept["component_id"]) & (own_hash == kept["kept_hash"]), "left_semi")
+    if kept.where("rows > 1").isEmpty():
+        return stay
+    names = [f"c{i}" for i in range(len(docs.columns))]  # so that no column of the caller can clash
+    once = stay.toDF(*names).withColumn("hash", F.xxhash64(names[docs.columns.index("text")]))
+    return once.dropDuplicates([names[docs.columns.index("doc_id")], "hash"]).drop("hash").toDF(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

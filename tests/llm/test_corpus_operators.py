@@ -153,6 +153,15 @@ def test_rows_with_null_or_repeated_ids_are_judged_by_their_own_text(spark, sf01
     assert 0 < want < one_id.count() and quality.drop_poor_documents(one_id, labels).count() == want
 
 
+def test_near_duplicates_are_judged_by_row(spark):
+    a, b, c = prose(20), prose(21), prose(22)
+    rows = [(5, a), (5, a), (3, b), (5, b), (None, c), (None, prose(23)), (None, b)]
+    docs = table(spark, [t for _, t in rows], [i for i, _ in rows]).withColumnRenamed("lang", "hash")
+    stay = simhash.drop_near_duplicates(docs)
+    assert stay.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in stay.collect()) == Counter([(5, a), (3, b), (None, c), (None, prose(23))])
+
+
 def test_pieces_do_not_depend_on_chunks(spark):
     rng = random.Random(5)
     texts = ["", None, "hello world", "  two  spaces\n", "▁ itself", "漢字 😀", "nospaces" * 40, "=" * 77, " " * 70, "a" * 200]
