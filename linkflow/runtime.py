@@ -63,6 +63,12 @@ def _jvm_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI with the scheme and host that Spark would use for it."""
+    fs, hpath = _jvm_path(spark, path)
+    return fs.makeQualified(hpath).toUri().toString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _jvm_path(spark, path)
     return bool(fs.exists(hpath))
