@@ -14,21 +14,21 @@ A document with fewer words than an item is compared with it as a whole. That is
 items that share enough shingles with it are looked up directly, without fingerprints.
 
 Documents are read in one Arrow pass without a shuffle. The items travel with the function in blocks
-of about ``ITEM_BLOCK``; a larger benchmark takes one pass per block.
+of about ``ITEM_BLOCK``. A larger benchmark takes one pass per block, whose matches are stored before the
+next block is built, so memory does not grow with the benchmark.
 
 Words are runs of ASCII letters and digits and of any other characters beyond ASCII, in lower case.
 Defined results: null or wordless texts and items match nothing; an item of fewer than five words is
 one shingle; a document too short for one of an item's shingles does not match it; an item that repeats
-an id is searched for each of its texts and the best match counts; rows that repeat a doc_id are searched
-each. Extra columns are ignored.
+an id is searched for each of its texts and the best match counts; items without an id are items of their
+own; rows that repeat a doc_id are searched each; an empty table on either side gives no matches. Extra columns are ignored.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from zlib import crc32
 
@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.llm.tables import read_text_table
+from linkflow.runtime import fresh_dir, write_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -178,12 +179,17 @@ class ItemIndex:
         return best
 
 
-def item_indexes(benchmark: DataFrame, item_block: int = ITEM_BLOCK) -> Iterator[ItemIndex]:
-    """The items in blocks of about ``item_block``."""
-    blocks = max(1, math.ceil(benchmark.count() / item_block))
-    for block in range(blocks):
-        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        yield ItemIndex([(r["item_id"], r["text"]) for r in items.select("item_id", "text").collect()])
+def item_blocks(benchmark: DataFrame, item_block: int) -> list[DataFrame]:
+    """The distinct items in blocks of about ``item_block``; all texts of an id are in the same one."""
+    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).distinct()
+    blocks = max(1, math.ceil(items.count() / item_block))
+    place = F.when(F.col("item_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("item_id"))
+    return [items.where(F.pmod(place, F.lit(blocks)) == block) for block in range(blocks)]
+
+
+def item_index(items: DataFrame) -> ItemIndex:
+    """The index of one block. Its keys are (item_id, number), where only items without an id have a number."""
+    return ItemIndex([((r["item_id"], n if r["item_id"] is None else 0), r["text"]) for n, r in enumerate(items.collect())])
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY,
@@ -198,7 +204,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARIT
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             target = None
             for batch in batches:
-                rows = [(doc.as_py(), key, *found) for doc, text in zip(batch.column(0), batch.column(1))
+                rows = [(doc.as_py(), key[0], *found) for doc, text in zip(batch.column(0), batch.column(1))
                         for key, found in index.matches(text.as_py(), least).items()]
                 target = target or pa.schema([batch.schema.field(0).with_name("doc_id"), ("item_id", item_arrow),
                                               ("similarity", pa.float64()), ("first_word", pa.int64()), ("n_words", pa.int64())])
@@ -207,21 +213,39 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARIT
 
         return texts.mapInArrow(run, schema)
 
-    return reduce(DataFrame.unionByName, map(search, item_indexes(benchmark, item_block)))
+    return _by_block(lambda items: search(item_index(items)), item_blocks(benchmark, item_block))
+
 
+def _by_block(search: Callable[[DataFrame], DataFrame], blocks: list[DataFrame]) -> DataFrame:
+    """The results of all blocks together; where there are several, each is stored before the next begins."""
+    if len(blocks) == 1:
+        return search(blocks[0])
+    spark = blocks[0].sparkSession
+    folder = fresh_dir(spark, "benchmark-blocks")
+    paths = [f"{folder}/{number}" for number in range(len(blocks))]
+    for items, path in zip(blocks, paths):
+        write_table(search(items), path)
+    return spark.read.parquet(*paths)
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, item_block: int = ITEM_BLOCK) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item, with all their columns. Every row is judged by
     its own text, also when ids are null or repeated."""
-    def free_of(index: ItemIndex) -> Column:
+    def free_of(items: DataFrame) -> Column:
+        index = item_index(items)
+
         def free(texts: pa.Array) -> pa.Array:
             return pa.array([not index.matches(t.as_py()) for t in texts], pa.bool_())
 
         return F.arrow_udf(free, "boolean")(F.col("text").cast("string"))
 
-    for index in item_indexes(benchmark):
-        docs = docs.where(free_of(index))
-    return docs
+    blocks = item_blocks(benchmark, item_block)
+    if len(blocks) == 1:
+        return docs.where(free_of(blocks[0]))
+    key = [F.col("doc_id").alias("found_id"), F.xxhash64("text").alias("found_hash")]
+    found = _by_block(lambda items: docs.where(~free_of(items)).select(*key), blocks).distinct()
+    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
+    return docs.join(found, same, "left_anti")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,13 @@
 
 Each task writes its partition, in order, into one new file and returns an index row per record. The
 index becomes a Parquet table, and only files it names count: what a failed or repeated task attempt
-left behind is never read. Files are opened through ``pyarrow.fs``, so the folder may be on any store
-that Arrow can open from its URI.
+left behind is never read. A folder without a scheme is taken where Spark itself would look for it. Files
+are opened through ``pyarrow.fs``, so the folder may be on any store that Arrow can open.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -16,14 +17,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkflow.runtime import qualified_path
+
 INDEX = "part int, file string, offset long, length long, n long, before long"
 SPAN_BYTES = 8 << 20
+SPANS_PER_TASK = 4
+
 
+def arrow_uri(uri: str) -> str:
+    """A URI as Hadoop writes it in the form that Arrow reads."""
+    scheme, _, rest = uri.partition(":")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest.removeprefix('//')}"
 
-def _store(path: str):
+
+def _store(uri: str):
     from pyarrow import fs
 
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(uri)
 
 
 def write_records(rows: DataFrame, folder: str, frame: Callable[[pa.RecordBatch], Iterable[tuple[bytes, int]]],
@@ -32,9 +42,12 @@ def write_records(rows: DataFrame, folder: str, frame: Callable[[pa.RecordBatch]
 
     ``frame`` turns a batch into (record bytes, n) pairs. The index has one row per record: the
     partition, file, offset and length, ``n``, and ``before``, the sum of ``n`` before it in the file."""
+    spark = rows.sparkSession
+    data = arrow_uri(qualified_path(spark, f"{folder}/data"))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        name = f"{folder}/data/part-{part:05d}-{uuid.uuid4().hex}{suffix}"
+        name = f"{data}/part-{part:05d}-{uuid.uuid4().hex}{suffix}"
         sink, offset, before = None, 0, 0
         for batch in batches:
             if sink is None:
@@ -52,7 +65,7 @@ def write_records(rows: DataFrame, folder: str, frame: Callable[[pa.RecordBatch]
             sink.close()
 
     rows.mapInArrow(run, INDEX).write.mode("errorifexists").parquet(f"{folder}/index")
-    return rows.sparkSession.read.parquet(f"{folder}/index")
+    return spark.read.parquet(f"{folder}/index")
 
 
 _NAMES = [field.split()[0] for field in INDEX.split(", ")]
@@ -71,7 +84,10 @@ def read_records(index: DataFrame, parse: Callable[[bytes, int], Iterator[tuple]
     spans = index.groupBy("part", "file", F.floor(F.col("offset") / SPAN_BYTES)).agg(
         F.min("offset").alias("low"), F.max(F.col("offset") + F.col("length")).alias("high"), F.min("before").alias("before"))
     placed = spans.join(first, F.col("part") == F.col("_part")).select(
-        "file", "low", "high", (F.col("first") + F.col("before")).alias("before")).repartition("file", "low")
+        "file", "low", "high", (F.col("first") + F.col("before")).alias("before"))
+    # Spans are tiny rows, so only a fixed number of partitions keeps Spark from merging them into one task.
+    tasks = math.ceil((index.agg(F.sum("length")).first()[0] or 0) / (SPAN_BYTES * SPANS_PER_TASK))
+    placed = placed.repartition(max(1, tasks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
