@@ -82,8 +82,13 @@ class Vocabulary(WordCache):
         self.raw = [b""] * len(self.names)
         for i in plain:
             self.raw[i] = self.names[i].replace("▁", " ").encode()
+        #: The score of every id; a character written in bytes counts once, at its first byte.
+        self.gains = np.zeros(len(self.names))
+        for score, i in self.scores.values():
+            self.gains[i] = score
         for value, i in self.bytes.items():
             self.raw[i] = bytes([value])
+            self.gains[i] = 0.0 if value & 0xC0 == 0x80 else self.fallback
 
     def compute(self, word: str) -> bytes:
         return self.ids(self.cut(word))
@@ -153,7 +158,7 @@ class Vocabulary(WordCache):
         borders = _borders(chunk, size)
         # Every path passes both borders, so what lies between them is the same for all states.
         first, last = borders or (size, 0)
-        inner = sum(self.best(unit)[0][-1] for unit in _UNIT.findall(chunk[first:last]))
+        inner = self.gains[np.frombuffer(self.encode(chunk[first:last]), dtype=np.int32)].sum()
         ends = np.full(reach, _NONE)
         if borders:
             found = self.best(chunk[last:], 0, size - last)[0][size - last:][:reach]

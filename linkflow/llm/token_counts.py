@@ -116,11 +116,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache: str) -> DataFrame:
     missing = checkpoint(wanted.join(cached_counts(spark, cache, version), "digest", "left_anti"))
     n_missing = missing.count()
     if n_missing <= min(FEW_MISSING, SMALL_SHARE * wanted.count()):
-        texts = texts.join(F.broadcast(missing), "digest", "left_semi").distinct()
-    else:
-        texts = texts.distinct().join(missing, "digest", "left_semi")
+        texts = texts.join(F.broadcast(missing), "digest", "left_semi")
+    once = texts.groupBy("digest").agg(F.first("text").alias("text")).join(missing, "digest", "left_semi")
     if n_missing:
-        write_table(_encoded(texts, tokenizer_file), new_attempt_dir(f"{cache}/{version}", "run"))
+        write_table(_encoded(once, tokenizer_file), new_attempt_dir(f"{cache}/{version}", "run"))
     counts = checkpoint(cached_counts(spark, cache, version).join(wanted, "digest", "left_semi"))
     return rows.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
 
