@@ -16,8 +16,9 @@ are summed with a partial (map-side) aggregate before the one shuffle on the rec
 absorbs pages that receive a large share of all links. Each step is written to the job folder,
 which cuts the lineage and lets a stopped job resume from its last finished step.
 
-For edge tables (one row per link) the ranks meet the links through a salted join
-(``linkflow.operators.skew``), so one page with a huge out-degree is split over many tasks.
+For edge tables (one row per link) the links are first gathered into lists of bounded length that carry
+their page's degree, so a step needs one join. A page with more links has several lists, each with a salt
+(``linkflow.operators.skew``), so its links are split over many tasks and never become one giant row.
 """
 
 from __future__ import annotations
@@ -30,11 +31,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkflow.operators import skew
-from linkflow.runtime import (is_committed, latest_committed, list_dirs, new_attempt_dir,
+from linkflow.runtime import (checkpoint, is_committed, latest_committed, list_dirs, new_attempt_dir,
                               shuffle_partitions, write_table)
 
 DAMPING = 0.85
 BASE = 0.15
+#: A page with more links than this has several lists.
+LONGEST_LIST = 1 << 20
 
 RANKS = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("rank", T.DoubleType())])
 
@@ -94,59 +97,60 @@ def dense_step_with_change(pages: DataFrame, ranks: DataFrame, damping: float =
 class EdgeGraph:
     """An edge table prepared for repeated ranking steps.
 
-    ``edges``: (src, _salt, dst), hash-partitioned on (src, _salt) and persisted.
-    ``degrees``: (src, d) links per source page.
-    ``hot``: (src, _salts) for the sources split over several salt buckets (bounded, broadcast),
-    or None when no source is large enough to split.
+    ``blocks``: (src, _salt, d, targets), a page's links in lists of bounded length, each with the number
+    ``d`` of all the page's links; hash-partitioned on the page and its salt.
+    ``hot``: (src, d, _salts) for the pages whose links fill several lists (bounded, broadcast), or None.
+    ``links``: the number of links.
     """
 
-    edges: DataFrame
-    degrees: DataFrame
+    blocks: DataFrame
     hot: DataFrame | None
+    links: int
 
     def unpersist(self) -> None:
-        self.edges.unpersist()
-        self.degrees.unpersist()
+        self.blocks.unpersist()
 
 
 def prepare_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
                   salt_cols: list[str] | None = None, persist: bool = True) -> EdgeGraph:
-    """Prepare (src, dst, ...) rows for ``edge_step``: degrees, hot sources and salted edges.
+    """Prepare (src, dst, ...) rows for ``edge_step``. The rows are computed once, whatever lies behind them.
 
-    ``salt_cols`` are the columns hashed to spread a hot source's links (default: all columns).
-    """
+    ``salt_cols`` are the columns hashed to spread a hot source's links (default: all columns). With
+    ``persist`` the result is kept for many steps and has to be released; without, it serves a single one."""
     spark = edges.sparkSession
     cols = salt_cols or edges.columns
     base = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"),
                         F.xxhash64(*[F.col(c) for c in cols]).alias("_h"))
-    if persist:
-        # Both the degrees and the salted edges read the input once, through this cache.
-        base = base.persist(StorageLevel.MEMORY_AND_DISK)
-    degrees = base.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
-    if persist:
-        degrees = degrees.persist(StorageLevel.MEMORY_AND_DISK)
-    hot = skew.resolve_hot_keys(skew.plan_hot_keys(degrees, "src", "d"))
+    base = base.persist(StorageLevel.MEMORY_AND_DISK) if persist else checkpoint(base)
+    links = base.count()
+    longest = min(LONGEST_LIST, skew.hot_threshold(links, shuffle_partitions(spark)))
+    hot = None
+    if links > longest:
+        degrees = base.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
+        hot = skew.resolve_hot_keys(skew.hot_keys(degrees, "src", "d", longest))
     if hot is None:
-        salted = base.select("src", F.lit(0).alias("_salt"), "dst")
+        keys, salted = ["src"], base.withColumn("_salt", F.lit(0))
     else:
-        salted = skew.salt_big_side(base, "src", hot, ["_h"]).select("src", "_salt", "dst")
-    salted = salted.repartition(shuffle_partitions(spark), "src", "_salt")
+        keys, salted = ["src", "_salt"], skew.salt_big_side(base, "src", hot, ["_h"])
+    lists = salted.repartition(shuffle_partitions(spark), *keys).groupBy("src", "_salt").agg(F.collect_list("dst").alias("targets"))
+    degree = F.size("targets").cast("long")
+    if hot is not None:
+        lists, degree = lists.join(F.broadcast(hot.drop("_salts")), "src", "left"), F.coalesce("d", degree)
+    blocks = lists.select("src", "_salt", degree.alias("d"), "targets")
     if persist:
-        salted = salted.persist(StorageLevel.MEMORY_AND_DISK)
-        salted.count()
+        blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        blocks.count()
         base.unpersist()
-    return EdgeGraph(salted, degrees, hot)
+    return EdgeGraph(blocks, hot, links)
 
 
 def _edge_sums(graph: EdgeGraph, ranks: DataFrame) -> DataFrame:
-    shares = graph.degrees.join(ranks.withColumnRenamed("page_id", "src"), "src", "inner").select(
-        "src", (F.col("rank") / F.col("d")).alias("share"))
+    ranks = ranks.withColumnRenamed("page_id", "src")
     if graph.hot is None:
-        shares = shares.withColumn("_salt", F.lit(0))
+        met = graph.blocks.join(ranks, "src")
     else:
-        shares = skew.salt_small_side(shares, "src", graph.hot)
-    joined = graph.edges.join(shares, ["src", "_salt"], "inner")
-    return joined.groupBy(F.col("dst").alias("page_id")).agg(F.sum("share").alias("_sum"))
+        met = graph.blocks.join(skew.salt_small_side(ranks, "src", graph.hot), ["src", "_salt"])
+    return _sum_shares(met.select(F.explode("targets").alias("page_id"), (F.col("rank") / F.col("d")).alias("share")))
 
 
 def edge_step(graph: EdgeGraph, ranks: DataFrame, damping: float = DAMPING, base: float = BASE) -> DataFrame:

@@ -175,14 +175,17 @@ def pagerank_resume_from_snapshot(spark: SparkSession, data_dir: str, steps: int
 
 
 def link_log_pagerank(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
-    """Sparse PageRank straight from the link log (distinct rows, one link each), from rank 1.0."""
+    """Sparse PageRank straight from the link log (distinct rows, one link each), from rank 1.0.
+
+    Only pages with links send rank, so the first step needs no start rank for the others."""
     raw = read_page_links(spark, data_dir)
     run_dir = _run_dir(spark, "link-log-pagerank", f"sparse{steps}", raw)
     links = crawl.distinct_links(raw)
     prepared = pagerank.prepare_edges(links, salt_cols=["src", "dst", "found_at", "anchor"])
-    start = links.select(F.col("src").alias("page_id")).unionByName(
-        links.select(F.col("dst").alias("page_id"))).distinct().select(
-        "page_id", F.lit(1.0).alias("rank"))
+    ids = prepared.blocks.select(F.col("src").alias("page_id"))
+    if not steps:
+        ids = ids.unionByName(prepared.blocks.select(F.explode("targets").alias("page_id")))
+    start = ids.distinct().select("page_id", F.lit(1.0).alias("rank"))
     try:
         return pagerank.iterate(spark, lambda r: pagerank.edge_step(prepared, r), start, steps, run_dir)
     finally:

@@ -61,7 +61,7 @@ def test_edge_step_equals_list_step(spark, five):
     assert as_dict(dense) == pytest.approx(as_dict(pagerank.dense_step(pages, ranks)))
 
 
-def test_salted_join_splits_a_hot_source(spark):
+def test_salted_join_splits_a_hot_source(spark, monkeypatch):
     # One page holds most links; with a tiny bucket size it is split over several salt buckets.
     from linkflow.operators import skew
     rows = [(0, i % 7) for i in range(500)] + [(1, 0), (2, 1)]
@@ -71,7 +71,11 @@ def test_salted_join_splits_a_hot_source(spark):
     assert hot.collect()[0]["_salts"] == 10
     salted = skew.salt_big_side(edges, "src", hot, ["n"])
     assert salted.where("src = 0").select("_salt").distinct().count() > 1
-    graph_ = pagerank.EdgeGraph(salted.select("src", "_salt", "dst"), degrees, hot)
+    monkeypatch.setattr(pagerank, "LONGEST_LIST", 50)
+    graph_ = pagerank.prepare_edges(edges, salt_cols=["n"], persist=False)
+    lists = graph_.blocks.where("src = 0").collect()
+    assert len(lists) > 5 and {r.d for r in lists} == {500} and max(len(r.targets) for r in lists) < 100
+    assert graph_.links == 502
     ranks = spark.createDataFrame([(0, 1.0), (1, 2.0), (2, 3.0)], "page_id long, rank double")
     got = as_dict(pagerank.edge_step(graph_, ranks))
     want = {d: 0.15 + 0.85 * (sum(1 for i in range(500) if i % 7 == d) / 500.0) for d in range(7)}
@@ -137,7 +141,7 @@ def test_hot_paths_give_the_same_answers(spark, monkeypatch):
     prepared = pagerank.prepare_edges(edges, salt_cols=["n"])
     try:
         assert prepared.hot is not None and prepared.hot.first()["src"] == 0
-        assert prepared.edges.where("src = 0").select("_salt").distinct().count() > 1
+        assert prepared.blocks.where("src = 0").select("_salt").distinct().count() > 1
         ranks = spark.createDataFrame([(0, 1.0), (1, 2.0), (2, 3.0), (3, 4.0)], "page_id long, rank double")
         want = {d: 0.15 + 0.85 * sum(1 for i in range(400) if i % 11 == d) / 400.0 for d in range(11)}
         want[0] += 0.85 * (2.0 + 4.0)
