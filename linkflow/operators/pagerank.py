@@ -76,7 +76,8 @@ def dense_step(pages: DataFrame, ranks: DataFrame, damping: float = DAMPING, bas
 
 def dense_step_with_change(pages: DataFrame, ranks: DataFrame, damping: float = DAMPING,
                            base: float = BASE) -> DataFrame:
-    """One dense step that also reports each page's change: (page_id, rank, delta).
+    """One dense step that also reports each page's change: (page_id, rank, unsent, delta), ``unsent`` with
+    its sign and ``delta`` as its size.
 
     The ranks meet the pages in one left join whose result feeds both the shares and the
     previous rank, so the change costs no second join. A page without a previous rank has an
@@ -89,10 +90,24 @@ def dense_step_with_change(pages: DataFrame, ranks: DataFrame, damping: float =
                                    (F.col("rank") / F.col("_d")).alias("share")))
     new_rank = F.lit(base) + F.lit(damping) * F.coalesce(F.col("_sum"), F.lit(0.0))
     out = joined.select("page_id", F.col("rank").alias("_prev")).join(sums, "page_id", "left")
-    return out.select("page_id", new_rank.alias("rank"),
+    return out.select("page_id", new_rank.alias("rank"), (new_rank - F.coalesce("_prev", F.lit(0.0))).alias("unsent"),
                       F.coalesce(F.abs(new_rank - F.col("_prev")), F.lit(float("inf"))).alias("delta"))
 
 
+def change_step(pages: DataFrame, state: DataFrame, held_back: float = 0.0, damping: float = DAMPING) -> DataFrame:
+    """The dense step after ``state``, a result of ``dense_step_with_change`` or of this function.
+
+    Pages send the change of their rank instead of the rank, which adds up to the same ranks. A page whose
+    change is at most ``held_back`` sends nothing and keeps it in ``unsent`` until it has grown, so the links
+    of pages that have settled are no longer shuffled."""
+    moves = F.abs("unsent") > held_back
+    sums = _sum_shares(_shares(pages, state.where(moves).select("page_id", F.col("unsent").alias("rank"))))
+    gain = F.lit(damping) * F.coalesce("_sum", F.lit(0.0))
+    kept = F.when(moves, F.lit(0.0)).otherwise(F.col("unsent"))
+    return state.join(sums, "page_id", "left").select(
+        "page_id", (F.col("rank") + gain).alias("rank"), (kept + gain).alias("unsent"), F.abs(gain).alias("delta"))
+
+
 @dataclass
 class EdgeGraph:
     """An edge table prepared for repeated ranking steps.
@@ -215,27 +230,26 @@ def iterate(spark: SparkSession, step, start: DataFrame, steps: int, run_dir: st
 
 def iterate_until_stable(spark: SparkSession, step, start: DataFrame, tolerance: float,
                          max_steps: int, run_dir: str) -> tuple[DataFrame, int]:
-    """Apply ``step`` (ranks -> (page_id, rank, delta)) until the largest change of a step is
-    below ``tolerance`` or ``max_steps`` steps have run.
+    """Apply ``step`` (start ranks or its own last result -> (page_id, rank, delta, ...)) until the largest
+    change of a step is below ``tolerance`` or ``max_steps`` steps have run.
 
     Every step is written under ``run_dir``; its largest change is observed while it is written,
     so a step costs one job. Returns the last ranks and the number of steps run; a rerun resumes.
     """
-    schema = T.StructType(RANKS.fields + [T.StructField("delta", T.DoubleType())])
     done = latest_committed(spark, run_dir, "step-")
-    current, ranks, last_delta = 0, start, None
+    current, state, last_delta = 0, start, None
     if done is not None:
         current, path = done
-        table = spark.read.schema(schema).parquet(path)
-        last_delta = table.agg(F.max("delta")).first()[0]
-        ranks = table.select("page_id", "rank")
+        state = spark.read.parquet(path)
+        last_delta = state.agg(F.max("delta")).first()[0]
     while current < max_steps and not (last_delta is not None and last_delta < tolerance):
         out = new_attempt_dir(run_dir, f"step-{current + 1:05d}")
         watch = Observation(f"delta-{current + 1}")
-        write_table(step(ranks).observe(watch, F.max("delta").alias("max_delta")), out)
+        following = step(state)
+        write_table(following.observe(watch, F.max("delta").alias("max_delta")), out)
         current += 1
         last_delta = watch.get.get("max_delta")
         if last_delta is None:
             last_delta = 0.0
-        ranks = spark.read.schema(schema).parquet(out).select("page_id", "rank")
-    return ranks, current
+        state = spark.read.schema(following.schema).parquet(out)
+    return state.select("page_id", "rank"), current

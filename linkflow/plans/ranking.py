@@ -22,6 +22,8 @@ from linkflow.sources.tables import (read_page_links, read_page_ranks, read_rank
                                      read_web_pages)
 
 STEPS = 5
+#: A page's change is sent once it exceeds this part of the tolerance.
+HELD_BACK = 0.1
 
 
 def crawl_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,14 +138,20 @@ def sparse_dense_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pagerank_until_converged(spark: SparkSession, data_dir: str, tolerance: float = 1e-9,
                              max_steps: int = 200) -> DataFrame:
-    """Dense steps until the largest rank change is below ``tolerance`` (at most ``max_steps``)."""
+    """Dense steps until the largest rank change is below ``tolerance`` (at most ``max_steps``). Pages whose rank
+    has settled send nothing, so late steps cost less than early ones."""
     web, raw_ranks = read_web_pages(spark, data_dir), read_page_ranks(spark, data_dir)
     run_dir = _run_dir(spark, "crawl-pagerank-converge", f"{tolerance}-{max_steps}", web, raw_ranks)
     pages = persisted_graph(crawl.current_pages(web))
+
+    def step(state: DataFrame) -> DataFrame:
+        if "unsent" in state.columns:
+            return pagerank.change_step(pages, state, tolerance * HELD_BACK)
+        return pagerank.dense_step_with_change(pages, state)
+
     try:
         ranks, steps = pagerank.iterate_until_stable(
-            spark, lambda r: pagerank.dense_step_with_change(pages, r), crawl.validated_ranks(raw_ranks),
-            tolerance, max_steps, run_dir)
+            spark, step, crawl.validated_ranks(raw_ranks), tolerance, max_steps, run_dir)
     finally:
         pages.unpersist()
     return ranks.select("page_id", "rank", F.lit(steps).cast("int").alias("steps"))

@@ -160,3 +160,18 @@ def test_rank_comparison_of_a_single_run(spark):
     assert {(r.page_id, r.status) for r in reconcile.compare_runs(snaps).collect()} == {(5, "missing"), (6, "missing")}
     assert reconcile.rank_movers(snaps).count() == 0
     assert reconcile.compare_runs(snaps.limit(0)).count() == 0
+
+
+def test_late_steps_send_fewer_changes(spark):
+    # Two pages link to each other; a chain behind them settles after as many steps as it is long.
+    links = [(0, [1]), (1, [0, 2])] + [(i, [i + 1]) for i in range(2, 20)] + [(20, []), (21, [2, 2, 99])]
+    pages = spark.createDataFrame(links, "page_id long, destinations array<long>")
+    ranks = spark.createDataFrame([(i, 3.0 * i) for i in range(15)], "page_id long, rank double")
+    state, want, moving = pagerank.dense_step_with_change(pages, ranks), {i: 3.0 * i for i in range(15)}, []
+    for _ in range(25):
+        rows = state.collect()
+        moving.append(sum(abs(r.unsent) > 1e-3 for r in rows))
+        want = {page: 0.15 + 0.85 * sum(want.get(p, 0.0) * t.count(page) / len(t) for p, t in links if t) for page, _ in links}
+        assert {r.page_id: r.rank for r in rows} == pytest.approx(want, abs=2e-2)
+        state = pagerank.change_step(pages, spark.createDataFrame(rows, state.schema), 1e-3)
+    assert moving[0] > 15 and moving[-1] < moving[0] / 2
