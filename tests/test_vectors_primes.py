@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -113,3 +115,18 @@ def test_drop_multiples(spark):
     got = sorted(r.value for r in primes.drop_multiples(df, "value", [2, 3, 5, 7]).collect())
     assert got == [n for n in range(50) if all(n % d for d in (2, 3, 5, 7))]
     assert 7 not in got and 0 not in got and 1 in got
+
+
+def test_many_chunks_without_sorting_the_vector(spark, monkeypatch):
+    from linkflow.operators import cuts, vectors
+    monkeypatch.setattr(vectors, "with_position", None)  # only a sort would use it
+    monkeypatch.setattr(cuts, "_COUNTS", 1 << 12)
+    rng = random.Random(1)
+    values = sorted({rng.randrange(-2**62, 2**62) for _ in range(1500)} | set(range(-700, 700)) | {-2**63, 2**63 - 1})
+    df = spark.createDataFrame([(v,) for v in values], "idx long").repartition(5)
+    for k in (65, 1000, 5000):
+        size = vectors.chunk_size(len(values), k)
+        got = {r.idx: r.chunk_id for r in vectors.assign_chunks(df, "idx", k).collect()}
+        assert got == {v: at // size for at, v in enumerate(values)}
+    positions = [-1, 0, 1, 7, len(values) - 1, len(values), *range(0, 1400, 9)]
+    assert cuts.values_at(df, "idx", positions) == [values[p] if 0 <= p < len(values) else None for p in positions]
