@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkflow.operators import crawl, reconcile
 from linkflow.plans.ranking import COMPARE_SQL_TEMPLATE, CURRENT_PAGES_CTE, NOT_NAN_SQL, START_RANKS_CTE
-from linkflow.runtime import fresh_dir, write_table
+from linkflow.runtime import fresh_dir, table_dir, write_table
 from linkflow.sources.tables import (read_page_links, read_page_ranks, read_rank_snapshots,
                                      read_web_pages)
+from linkflow.streaming.snapshots import merge_rows
 
 
 def _written(df: DataFrame, output_path: str | None) -> DataFrame:
@@ -38,14 +39,16 @@ def web_pages_quarantine(spark: SparkSession, data_dir: str, output_path: str |
 
 def latest_page_snapshot(spark: SparkSession, data_dir: str, current_path: str | None = None,
                          output_path: str | None = None) -> DataFrame:
-    """The current-pages table: newest crawl of each page. With ``current_path``, the crawl records
-    are merged into that existing table (newer crawl wins) instead of starting empty."""
+    """Merge the crawl records into the current-pages table, the newest crawl of each page winning.
+
+    The table is kept for ``data_dir`` under the session's checkpoint folder, so every call goes on from the
+    last one. Name ``current_path`` to merge into a table of your own, and ``output_path`` for the result."""
     web = read_web_pages(spark, data_dir)
     if current_path:
-        merged = crawl.merge_latest_pages(spark.read.parquet(current_path), web)
-    else:
-        merged = crawl.current_pages(web)
-    return _written(merged, output_path)
+        return _written(crawl.merge_latest_pages(spark.read.parquet(current_path), web), output_path)
+    if output_path:
+        return _written(crawl.current_pages(web), output_path)
+    return merge_rows(web, table_dir(spark, "current-pages", data_dir), crawl.current_pages(web).schema, crawl.merge_latest_pages)
 
 
 def load_page_links(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -83,13 +86,14 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_rank_per_page(spark: SparkSession, data_dir: str, current_path: str | None = None,
                          output_path: str | None = None) -> DataFrame:
-    """One current rank per page: newest write wins, ties to the greater run."""
+    """Merge the runs' ranks into the table of current ranks: newest write wins, ties to the greater run.
+    The table is kept as in ``latest_page_snapshot``."""
     snaps = read_rank_snapshots(spark, data_dir)
     if current_path:
-        merged = crawl.merge_latest_ranks(spark.read.parquet(current_path), snaps)
-    else:
-        merged = crawl.latest_ranks(snaps)
-    return _written(merged, output_path)
+        return _written(crawl.merge_latest_ranks(spark.read.parquet(current_path), snaps), output_path)
+    if output_path:
+        return _written(crawl.latest_ranks(snaps), output_path)
+    return merge_rows(snaps, table_dir(spark, "current-ranks", data_dir), crawl.latest_ranks(snaps).schema, crawl.merge_latest_ranks)
 
 
 def compare_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,6 +120,11 @@ def stream_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{work_root(spark)}/linkflow-streams/{job}-{hashlib.sha1(source.encode()).hexdigest()[:16]}-{STREAM_STATE}"
 
 
+def table_dir(spark: SparkSession, table: str, source: str) -> str:
+    """The folder of a table that jobs keep up to date from the tables in ``source``."""
+    return f"{work_root(spark)}/linkflow-tables/{table}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the work root."""
     return f"{work_root(spark)}/linkflow-jobs/{job}-{uuid.uuid4().hex[:12]}"

@@ -55,8 +55,10 @@ VECTOR_TOTALS = T.StructType([
 
 
 def table_glob(data_dir: str, name: str) -> str:
-    """A streaming source path for table ``name`` of a data folder (file or folder of files)."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+    """A streaming source path for table ``name`` of a data folder (file or folder of files).
+
+    A stream takes a single file only through a pattern; this one matches the exact name alone."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType,

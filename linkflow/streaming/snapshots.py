@@ -1,4 +1,4 @@
-"""Versioned snapshot tables maintained by ``foreachBatch`` upserts.
+"""Versioned snapshot tables maintained by upserts, of a stream's batches or of whole tables.
 
 A snapshot table is a folder of versions ``v{batch:012d}.{attempt}``, each a complete Parquet
 table committed by Spark's ``_SUCCESS`` marker. Batch ``b`` reads the newest committed version
@@ -37,6 +37,15 @@ def read_latest(spark: SparkSession, base: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(versions[-1][1])
 
 
+def merge_rows(rows: DataFrame, base: str, schema: T.StructType,
+               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Merge ``rows`` into the snapshot table under ``base`` as its next version and return that version."""
+    spark = rows.sparkSession
+    versions = _versions(spark, base)
+    upsert_batch(base, schema, merge)(rows, versions[-1][0] + 1 if versions else 0)
+    return read_latest(spark, base, schema)
+
+
 def upsert_batch(base: str, schema: T.StructType,
                  merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing version ``batch_id`` = merge(previous version, batch)."""

@@ -38,3 +38,31 @@ def test_a_stream_keeps_its_folder_when_the_library_changes(spark, monkeypatch):
     before = runtime.stream_dir(spark, "links", "source")
     monkeypatch.setattr(runtime, "code_digest", lambda: "other")
     assert runtime.stream_dir(spark, "links", "source") == before
+
+
+def test_a_second_call_merges_into_the_table_of_the_first(spark, tmp_path):
+    from datetime import datetime
+    from linkflow.sources.tables import RANK_SNAPSHOTS, WEB_PAGES
+    day = lambda n: datetime(2026, 3, n)
+
+    def give(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
+
+    give("web_pages", [(1, "a", day(1), 200, [2]), (2, "b", day(3), 200, None)], WEB_PAGES)
+    assert {r.page_id for r in tables.latest_page_snapshot(spark, str(tmp_path)).collect()} == {1, 2}
+    give("web_pages", [(1, "a", day(2), 404, None), (2, "b", day(2), 500, None), (3, "c", day(1), 200, [])], WEB_PAGES)
+    rows = tables.latest_page_snapshot(spark, str(tmp_path)).collect()
+    assert {(r.page_id, r.status, tuple(r.destinations)) for r in rows} == {(1, 404, ()), (2, 200, ()), (3, 200, ())}
+    give("rank_snapshots", [(1, 7, 0.5, day(1)), (1, 8, 0.25, day(4))], RANK_SNAPSHOTS)
+    assert tables.latest_rank_per_page(spark, str(tmp_path)).count() == 2
+    give("rank_snapshots", [(2, 7, 1.5, day(2)), (2, 8, 9.0, day(3))], RANK_SNAPSHOTS)
+    assert {(r.page_id, r.rank) for r in tables.latest_rank_per_page(spark, str(tmp_path)).collect()} == {(7, 1.5), (8, 0.25)}
+
+
+def test_streams_read_the_named_table_alone(spark, tmp_path):
+    from linkflow.streaming import jobs
+    rows = [(1, 2, None, None)]
+    for name in ("page_links.parquet", "page_links.parquet.bak"):
+        spark.createDataFrame(rows, PAGE_LINKS).write.parquet(f"{tmp_path}/{name}")
+    assert jobs.stream_link_ingest(spark, str(tmp_path)).count() == 1
+    assert jobs.stream_in_degree(spark, str(tmp_path)).first()["in_links"] == 1
