@@ -47,6 +47,11 @@ def chunked_total(spark: SparkSession, data_dir: str, k: int = TOTAL_CHUNKS) ->
     return vectors.chunked_total(read_number_vectors(spark, data_dir), "idx", "long_value", k)
 
 
+def running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact running total at every position: the sum of a slice is the difference of two rows."""
+    return vectors.running_totals(read_number_vectors(spark, data_dir), "idx", "long_value")
+
+
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two overlapping producers (first 60% and last 60% of positions) merged without loss."""
     df = read_number_vectors(spark, data_dir)
@@ -66,6 +71,9 @@ INT_TOTAL_SQL = "SELECT CAST(coalesce(sum(int_value), 0) AS BIGINT) AS total FRO
 
 LONG_TOTAL_SQL = "SELECT CAST(coalesce(sum(long_value), 0) AS BIGINT) AS total FROM number_vectors"
 
+RUNNING_TOTALS_SQL = """SELECT idx, CAST(coalesce(sum(long_value) OVER (ORDER BY idx), 0) AS BIGINT) AS running_total
+FROM number_vectors"""
+
 POSITIONS_CTE = """p AS (SELECT idx, int_value, long_value, row_number() OVER (ORDER BY idx) - 1 AS pos FROM number_vectors),
 n AS (SELECT count(*) AS n FROM number_vectors)"""
 

@@ -130,3 +130,13 @@ def test_many_chunks_without_sorting_the_vector(spark, monkeypatch):
         assert got == {v: at // size for at, v in enumerate(values)}
     positions = [-1, 0, 1, 7, len(values) - 1, len(values), *range(0, 1400, 9)]
     assert cuts.values_at(df, "idx", positions) == [values[p] if 0 <= p < len(values) else None for p in positions]
+
+
+def test_running_totals_may_only_end_inside_the_range(spark):
+    top = 2**63 - 1
+    df = vec(spark, [-7, None, 5, None, top, None], idx=[30, 20, -4, -90, 40, 70])
+    got = {r.idx: r.running_total for r in vectors.running_totals(df, "idx", "value").collect()}
+    assert got == {-90: 0, -4: 5, 20: 5, 30: -2, 40: top - 2, 70: top - 2}
+    assert vectors.running_totals(df.limit(0), "idx", "value").count() == 0
+    with pytest.raises(PySparkException):
+        vectors.running_totals(vec(spark, [top, 1, -5]), "idx", "value").collect()
