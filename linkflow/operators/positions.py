@@ -1,7 +1,7 @@
-"""Dense 0-based positions in sort order, computed without a single-task window.
+"""Positions of rows in sort order: over a whole table without a single-task window, and per key.
 
-``with_position(df, col)`` gives every row the number of rows with a smaller ``col`` (``col``
-unique). Plan: range-partition and sort on ``col``; tag each row with
+``with_position(df, order)`` gives every row the number of rows before it (``order`` must leave no
+ties). Plan: range-partition and sort on ``order``; tag each row with
 ``monotonically_increasing_id`` (partition index in the high bits, row number inside the sorted
 partition in the low 33 bits); checkpoint so both uses below see the same rows; count rows per
 partition (one row per partition); turn the counts into offsets; and add the offset of the row's
@@ -10,7 +10,7 @@ partition through a broadcast join whose size is the partition count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkflow.runtime import checkpoint, shuffle_partitions
@@ -18,12 +18,14 @@ from linkflow.runtime import checkpoint, shuffle_partitions
 _LOW_BITS = 33
 
 
-def with_position(df: DataFrame, order_col: str, out_col: str = "position") -> DataFrame:
-    """``df`` plus ``out_col`` (BIGINT): 0-based rank of the row by ``order_col`` (must be unique)."""
+def with_position(df: DataFrame, order: str | list[Column], out_col: str = "position") -> DataFrame:
+    """``df`` plus ``out_col`` (BIGINT): 0-based position of the row by ``order``, a column name or sort
+    columns, in which no two rows may be equal."""
     spark = df.sparkSession
     cols = df.columns
-    ordered = (df.repartitionByRange(shuffle_partitions(spark), F.col(order_col))
-               .sortWithinPartitions(order_col)
+    sort = [F.col(order)] if isinstance(order, str) else order
+    ordered = (df.repartitionByRange(shuffle_partitions(spark), *sort)
+               .sortWithinPartitions(*sort)
                .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = checkpoint(ordered)
     tagged = ordered.select(*cols, F.shiftright("_mid", _LOW_BITS).alias("_part"),
@@ -33,3 +35,12 @@ def with_position(df: DataFrame, order_col: str, out_col: str = "position") -> D
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     placed = tagged.join(F.broadcast(offsets), "_part")
     return placed.select(*cols, (F.col("_offset") + F.col("_local")).alias(out_col))
+
+
+def top_per_key(df: DataFrame, key: str, order: list[Column], n: int, out_col: str = "position") -> DataFrame:
+    """The first ``n`` rows of every ``key`` by ``order``, numbered from 1 in ``out_col``.
+
+    Spark keeps at most ``n`` rows per key in each task before the shuffle, so a key with a large share of
+    the rows sends only a few of them."""
+    window = Window.partitionBy(key).orderBy(*order)
+    return df.withColumn(out_col, F.row_number().over(window)).where(F.col(out_col) <= n)

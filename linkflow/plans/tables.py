@@ -19,7 +19,8 @@ from linkflow.sources.tables import (read_page_links, read_page_ranks, read_rank
 from linkflow.streaming.snapshots import merge_rows
 
 
-def _written(df: DataFrame, output_path: str | None) -> DataFrame:
+def written_table(df: DataFrame, output_path: str | None) -> DataFrame:
+    """``df`` read back from ``output_path`` once written there; ``df`` itself without a path."""
     if output_path:
         write_table(df, output_path)
         return df.sparkSession.read.schema(df.schema).parquet(output_path)
@@ -28,13 +29,13 @@ def _written(df: DataFrame, output_path: str | None) -> DataFrame:
 
 def load_web_pages(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Crawl records without re-delivered copies; recrawls and raw values kept."""
-    return _written(crawl.distinct_crawls(read_web_pages(spark, data_dir)), output_path or fresh_dir(spark, "web-pages"))
+    return written_table(crawl.distinct_crawls(read_web_pages(spark, data_dir)), output_path or fresh_dir(spark, "web-pages"))
 
 
 def web_pages_quarantine(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Crawl rows a ranking run should not trust, one row per failed check with its reason."""
     failing = crawl.web_pages_quarantine(read_web_pages(spark, data_dir))
-    return _written(failing, output_path or fresh_dir(spark, "web-pages-quarantine"))
+    return written_table(failing, output_path or fresh_dir(spark, "web-pages-quarantine"))
 
 
 def latest_page_snapshot(spark: SparkSession, data_dir: str, current_path: str | None = None,
@@ -45,15 +46,15 @@ def latest_page_snapshot(spark: SparkSession, data_dir: str, current_path: str |
     last one. Name ``current_path`` to merge into a table of your own, and ``output_path`` for the result."""
     web = read_web_pages(spark, data_dir)
     if current_path:
-        return _written(crawl.merge_latest_pages(spark.read.parquet(current_path), web), output_path)
+        return written_table(crawl.merge_latest_pages(spark.read.parquet(current_path), web), output_path)
     if output_path:
-        return _written(crawl.current_pages(web), output_path)
+        return written_table(crawl.current_pages(web), output_path)
     return merge_rows(web, table_dir(spark, "current-pages", data_dir), crawl.current_pages(web).schema, crawl.merge_latest_pages)
 
 
 def load_page_links(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """The link table: every distinct link row, repeated discoveries kept, anchors untouched."""
-    return _written(crawl.distinct_links(read_page_links(spark, data_dir)), output_path or fresh_dir(spark, "page-links"))
+    return written_table(crawl.distinct_links(read_page_links(spark, data_dir)), output_path or fresh_dir(spark, "page-links"))
 
 
 def link_first_seen(spark: SparkSession, data_dir: str, current_path: str | None = None,
@@ -68,7 +69,7 @@ def link_first_seen(spark: SparkSession, data_dir: str, current_path: str | None
         merged = crawl.merge_link_history(spark.read.parquet(current_path), spark.read.parquet(known_links_path), links)
     else:
         merged = crawl.link_first_seen(links)
-    return _written(merged, output_path)
+    return written_table(merged, output_path)
 
 
 def load_page_ranks_validated(spark: SparkSession, data_dir: str, output_path: str | None = None,
@@ -76,7 +77,7 @@ def load_page_ranks_validated(spark: SparkSession, data_dir: str, output_path: s
     """Start ranks with exactly one usable rank per page; the rest is written to ``quarantine_path``."""
     ranks = read_page_ranks(spark, data_dir)
     write_table(crawl.quarantined_ranks(ranks), quarantine_path or fresh_dir(spark, "start-ranks-quarantine"))
-    return _written(crawl.validated_ranks(ranks), output_path or fresh_dir(spark, "start-ranks"))
+    return written_table(crawl.validated_ranks(ranks), output_path or fresh_dir(spark, "start-ranks"))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,9 +91,9 @@ def latest_rank_per_page(spark: SparkSession, data_dir: str, current_path: str |
     The table is kept as in ``latest_page_snapshot``."""
     snaps = read_rank_snapshots(spark, data_dir)
     if current_path:
-        return _written(crawl.merge_latest_ranks(spark.read.parquet(current_path), snaps), output_path)
+        return written_table(crawl.merge_latest_ranks(spark.read.parquet(current_path), snaps), output_path)
     if output_path:
-        return _written(crawl.latest_ranks(snaps), output_path)
+        return written_table(crawl.latest_ranks(snaps), output_path)
     return merge_rows(snaps, table_dir(spark, "current-ranks", data_dir), crawl.latest_ranks(snaps).schema, crawl.merge_latest_ranks)
 
 
