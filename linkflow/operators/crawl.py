@@ -122,22 +122,31 @@ def link_first_seen(links: DataFrame) -> DataFrame:
     )
 
 
-def merge_link_history(current: DataFrame, known_links: DataFrame, links: DataFrame) -> DataFrame:
-    """Upsert per-link history rows (from ``link_first_seen``) with the distinct link rows ``links``.
-
-    ``known_links`` holds the link rows that ``current`` already counts; they are not counted again,
-    so merging the same rows twice changes nothing."""
+def unseen_links(known_links: DataFrame, links: DataFrame) -> DataFrame:
+    """Distinct rows of ``links`` that ``known_links`` does not hold; null anchors are equal."""
     columns = ["src", "dst", "found_at", "anchor"]
     known = known_links.select(*[F.col(c).alias(f"_{c}") for c in columns])
     same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
-    both = current.unionByName(link_first_seen(distinct_links(links).join(known, same, "left_anti")))
-    return both.groupBy("src", "dst").agg(
+    return distinct_links(links).join(known, same, "left_anti")
+
+
+def add_link_history(current: DataFrame, new_links: DataFrame) -> DataFrame:
+    """Upsert per-link history rows (from ``link_first_seen``) with distinct link rows not counted in them yet."""
+    return current.unionByName(link_first_seen(new_links)).groupBy("src", "dst").agg(
         F.min("first_found_at").alias("first_found_at"),
         F.max("last_found_at").alias("last_found_at"),
         F.sum("times_found").alias("times_found"),
     )
 
 
+def merge_link_history(current: DataFrame, known_links: DataFrame, links: DataFrame) -> DataFrame:
+    """Upsert per-link history rows with the link rows ``links``.
+
+    ``known_links`` holds the link rows that ``current`` already counts; they are not counted again,
+    so merging the same rows twice changes nothing."""
+    return add_link_history(current, unseen_links(known_links, links))
+
+
 def web_pages_quarantine(web_pages: DataFrame) -> DataFrame:
     """Distinct crawl rows that fail a check, one row per failed check.
 

@@ -4,16 +4,16 @@
   error 0.5% gives estimates within 2% (four standard errors).
 * Quantiles use ``percentile_approx`` with accuracy 10,000: the returned value's rank lies within
   N / 10,000 of the requested one, ten times inside a 0.001 * N budget.
-* Heavy targets are counted over the distinct rows, whatever the table's size.
+* Heavy targets come from a frequent-items sketch of the distinct rows, whose error is a set share of all rows.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkflow.runtime import checkpoint
-
 DISTINCT_RSD = 0.005
 QUANTILE_ACCURACY = 10_000
 
@@ -43,10 +43,12 @@ def heavy_targets(links: DataFrame, share: float = 0.005, floor_share: float = 0
     """(page_id, links_est): pages that are the dst of at least ``share`` of the distinct link
     rows, and none below ``floor_share``.
 
-    Copies are dropped first, so they neither hide nor lift a page; the distinct rows are then counted
-    per page. One row per linked page is kept to compare it with the total.
-    """
-    counts = checkpoint(links.dropDuplicates().groupBy("dst").agg(F.count(F.lit(1)).alias("links_est")))
-    total = counts.agg(F.sum("links_est")).first()[0] or 0
-    cut = 0.5 * (share + floor_share) * total
-    return counts.where(F.col("links_est") >= F.lit(cut)).select(F.col("dst").alias("page_id"), "links_est")
+    Copies are dropped first, so they neither hide nor lift a page. Every task then keeps a frequent-items
+    sketch of bounded size, and the sketches are merged: no page gets a counter of its own. The sketch is off
+    by at most ``3.5 / tracked`` of all rows, a tenth of the gap between the two shares or less."""
+    cut = 0.5 * (share + floor_share)
+    tracked = math.ceil(35 / (share - floor_share))
+    sketch = links.dropDuplicates().agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(dst, {math.ceil(2 / cut)}, {tracked})").alias("top"))
+    return sketch.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.lit(cut) * F.col("total")).select(
+        F.col("t.item").alias("page_id"), F.col("t.count").alias("links_est"))

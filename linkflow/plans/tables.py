@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkflow.operators import crawl, reconcile
 from linkflow.plans.ranking import COMPARE_SQL_TEMPLATE, CURRENT_PAGES_CTE, NOT_NAN_SQL, START_RANKS_CTE
-from linkflow.runtime import fresh_dir, table_dir, write_table
-from linkflow.sources.tables import (read_page_links, read_page_ranks, read_rank_snapshots,
+from linkflow.runtime import fresh_dir, new_attempt_dir, table_dir, write_table
+from linkflow.sources.tables import (PAGE_LINKS, read_page_links, read_page_ranks, read_rank_snapshots,
                                      read_web_pages)
-from linkflow.streaming.snapshots import merge_rows
+from linkflow.streaming.snapshots import committed_versions, merge_rows, read_latest
 
 
 def written_table(df: DataFrame, output_path: str | None) -> DataFrame:
@@ -57,19 +57,41 @@ def load_page_links(spark: SparkSession, data_dir: str, output_path: str | None
     return written_table(crawl.distinct_links(read_page_links(spark, data_dir)), output_path or fresh_dir(spark, "page-links"))
 
 
+def merge_link_log(links: DataFrame, base: str) -> DataFrame:
+    """Merge link rows into the link history kept under ``base`` and return the history.
+
+    Each version of ``history`` has a folder of the same name in ``rows`` with the link rows that it was
+    first to count. Rows count as known only once their version of the history is committed, so a merge that
+    was stopped anywhere is done anew by the next call."""
+    spark = links.sparkSession
+    history_schema = crawl.link_first_seen(links).schema
+    done = committed_versions(spark, f"{base}/history")
+    current = read_latest(spark, f"{base}/history", history_schema)
+    counted = [f"{base}/rows/{path.rsplit('/', 1)[1]}" for _, path in done]
+    known = spark.read.schema(PAGE_LINKS).parquet(*counted) if counted else spark.createDataFrame([], PAGE_LINKS)
+    version = new_attempt_dir("", f"v{done[-1][0] + 1 if done else 0:012d}")
+    new = written_table(crawl.unseen_links(known, links), f"{base}/rows{version}")
+    if done and new.isEmpty():
+        return current
+    return written_table(crawl.add_link_history(current, new), f"{base}/history{version}")
+
+
 def link_first_seen(spark: SparkSession, data_dir: str, current_path: str | None = None,
                     known_links_path: str | None = None, output_path: str | None = None) -> DataFrame:
-    """Per (src, dst): first and last discovery and the number of distinct rows. With
-    ``current_path`` the link log is merged into an existing history table; ``known_links_path`` then
-    names the link table that it was made from, whose rows are not counted again."""
+    """Merge the link log into the link table: first and last discovery of each (src, dst) and how often.
+
+    The table is kept as in ``latest_page_snapshot``; rows merged before are not counted again. To merge into
+    a history table of your own, name it as ``current_path`` and the link table that it was made from as
+    ``known_links_path``."""
     if (current_path is None) != (known_links_path is None):
         raise ValueError("a history table needs the link table that it was made from")
-    links = crawl.distinct_links(read_page_links(spark, data_dir))
+    log = read_page_links(spark, data_dir)
     if current_path:
-        merged = crawl.merge_link_history(spark.read.parquet(current_path), spark.read.parquet(known_links_path), links)
-    else:
-        merged = crawl.link_first_seen(links)
-    return written_table(merged, output_path)
+        return written_table(crawl.merge_link_history(
+            spark.read.parquet(current_path), spark.read.parquet(known_links_path), log), output_path)
+    if output_path:
+        return written_table(crawl.link_first_seen(crawl.distinct_links(log)), output_path)
+    return merge_link_log(log, table_dir(spark, "link-history", data_dir))
 
 
 def load_page_ranks_validated(spark: SparkSession, data_dir: str, output_path: str | None = None,

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from linkflow.runtime import is_committed, list_dirs, new_attempt_dir, write_table
 
 
-def _versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
+def committed_versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
+    """(number, path) of every committed version of a snapshot table, oldest first."""
     found = []
     for name in list_dirs(spark, base):
         if not name.startswith("v"):
@@ -31,7 +32,7 @@ def _versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
 
 def read_latest(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame:
     """The newest committed version of a snapshot table; empty when there is none."""
-    versions = _versions(spark, base)
+    versions = committed_versions(spark, base)
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(versions[-1][1])
@@ -41,7 +42,7 @@ def merge_rows(rows: DataFrame, base: str, schema: T.StructType,
                merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Merge ``rows`` into the snapshot table under ``base`` as its next version and return that version."""
     spark = rows.sparkSession
-    versions = _versions(spark, base)
+    versions = committed_versions(spark, base)
     upsert_batch(base, schema, merge)(rows, versions[-1][0] + 1 if versions else 0)
     return read_latest(spark, base, schema)
 
@@ -52,7 +53,7 @@ def upsert_batch(base: str, schema: T.StructType,
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions = _versions(spark, base)
+        versions = committed_versions(spark, base)
         if any(v == batch_id for v, _ in versions):
             return
         older = [p for v, p in versions if v < batch_id]

@@ -52,6 +52,15 @@ def test_copies_do_not_hide_a_heavy_target(spark):
     assert [(r.page_id, r.links_est) for r in sketches.heavy_targets(links).collect()] == [(1, 10)]
 
 
+def test_heavy_targets_among_more_pages_than_a_sketch_holds(spark):
+    links = spark.range(400_000).selectExpr(
+        "id AS src", "CASE WHEN id % 100 = 0 THEN 1 WHEN id % 300 = 1 THEN 2 ELSE id + 10 END AS dst",
+        "CAST(NULL AS timestamp) AS found_at", "CAST(NULL AS string) AS anchor")
+    (row,) = sketches.heavy_targets(links).collect()
+    assert row.page_id == 1 and abs(row.links_est - 4000) <= 400
+    assert sketches.heavy_targets(links.limit(0)).count() == 0
+
+
 def _rank_ok(values, q, v, tol=0.001):
     n = len(values)
     lo = sum(1 for x in values if x < v)

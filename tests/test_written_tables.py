@@ -24,6 +24,24 @@ def test_new_link_rows_add_to_the_history(spark):
     assert {(r.src, r.dst, r.times_found) for r in merged.collect()} == {(1, 2, 3), (3, 2, 1)}
 
 
+def test_later_link_logs_merge_into_the_kept_history(spark, tmp_path):
+    def history(rows):
+        log = spark.createDataFrame(rows, "src bigint, dst bigint, at int, anchor string").selectExpr(
+            "src", "dst", "timestamp_seconds(at) AS found_at", "anchor")
+        kept = tables.merge_link_log(log, f"{tmp_path}/kept").selectExpr(
+            "src", "dst", "unix_seconds(first_found_at)", "unix_seconds(last_found_at)", "times_found")
+        return {tuple(r) for r in kept.collect()}
+
+    first = [(1, 2, 10, None), (1, 2, 10, None), (1, 2, 20, "a")]
+    assert history(first) == {(1, 2, 10, 20, 2)}
+    assert history(first) == {(1, 2, 10, 20, 2)}
+    # A merge that stopped after writing its link rows, before its history was committed.
+    stopped = spark.createDataFrame([(3, 4, None, None)], PAGE_LINKS)
+    stopped.write.parquet(f"{tmp_path}/kept/rows/v000000000001.stopped")
+    assert history([(1, 2, 5, None), (1, 2, 20, "a"), (3, 4, 7, "b")]) == {(1, 2, 5, 20, 3), (3, 4, 7, 7, 1)}
+    assert history([]) == {(1, 2, 5, 20, 3), (3, 4, 7, 7, 1)}
+
+
 def test_unusable_start_ranks_are_set_aside(spark, tmp_path):
     rows = [(1, 0.5), (2, None), (3, 0.1), (3, 0.2)]
     spark.createDataFrame(rows, PAGE_RANKS).write.parquet(f"{tmp_path}/page_ranks.parquet")
