@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkflow.operators import crawl, reconcile
 from linkflow.plans.ranking import COMPARE_SQL_TEMPLATE, CURRENT_PAGES_CTE, NOT_NAN_SQL, START_RANKS_CTE
-from linkflow.runtime import fresh_dir, new_attempt_dir, table_dir, write_table
+from linkflow.runtime import fresh_dir, table_dir, write_table
 from linkflow.sources.tables import (PAGE_LINKS, read_page_links, read_page_ranks, read_rank_snapshots,
                                      read_web_pages)
-from linkflow.streaming.snapshots import committed_versions, merge_rows, read_latest
+from linkflow.streaming.snapshots import committed_versions, merge_rows, next_version, read_latest, version_name, write_version
 
 
 def written_table(df: DataFrame, output_path: str | None) -> DataFrame:
@@ -49,7 +49,8 @@ def latest_page_snapshot(spark: SparkSession, data_dir: str, current_path: str |
         return written_table(crawl.merge_latest_pages(spark.read.parquet(current_path), web), output_path)
     if output_path:
         return written_table(crawl.current_pages(web), output_path)
-    return merge_rows(web, table_dir(spark, "current-pages", data_dir), crawl.current_pages(web).schema, crawl.merge_latest_pages)
+    return merge_rows(web, table_dir(spark, "current-pages", data_dir), crawl.current_pages(web).schema, crawl.merge_latest_pages,
+                      ["page_id"])
 
 
 def load_page_links(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
@@ -64,16 +65,15 @@ def merge_link_log(links: DataFrame, base: str) -> DataFrame:
     first to count. Rows count as known only once their version of the history is committed, so a merge that
     was stopped anywhere is done anew by the next call."""
     spark = links.sparkSession
-    history_schema = crawl.link_first_seen(links).schema
-    done = committed_versions(spark, f"{base}/history")
-    current = read_latest(spark, f"{base}/history", history_schema)
-    counted = [f"{base}/rows/{path.rsplit('/', 1)[1]}" for _, path in done]
+    schema, history = crawl.link_first_seen(links).schema, f"{base}/history"
+    counted = [f"{base}/rows/{path.rsplit('/', 1)[1]}" for _, path in committed_versions(spark, history)]
     known = spark.read.schema(PAGE_LINKS).parquet(*counted) if counted else spark.createDataFrame([], PAGE_LINKS)
-    version = new_attempt_dir("", f"v{done[-1][0] + 1 if done else 0:012d}")
-    new = written_table(crawl.unseen_links(known, links), f"{base}/rows{version}")
-    if done and new.isEmpty():
-        return current
-    return written_table(crawl.add_link_history(current, new), f"{base}/history{version}")
+    number = next_version(spark, history)
+    name = version_name(number)
+    new = written_table(crawl.unseen_links(known, links), f"{base}/rows/{name}")
+    if not new.isEmpty():
+        write_version(new, history, name, number, schema, crawl.add_link_history, ["src", "dst"])
+    return read_latest(spark, history, schema)
 
 
 def link_first_seen(spark: SparkSession, data_dir: str, current_path: str | None = None,
@@ -116,7 +116,8 @@ def latest_rank_per_page(spark: SparkSession, data_dir: str, current_path: str |
         return written_table(crawl.merge_latest_ranks(spark.read.parquet(current_path), snaps), output_path)
     if output_path:
         return written_table(crawl.latest_ranks(snaps), output_path)
-    return merge_rows(snaps, table_dir(spark, "current-ranks", data_dir), crawl.latest_ranks(snaps).schema, crawl.merge_latest_ranks)
+    return merge_rows(snaps, table_dir(spark, "current-ranks", data_dir), crawl.latest_ranks(snaps).schema, crawl.merge_latest_ranks,
+                      ["page_id"])
 
 
 def compare_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

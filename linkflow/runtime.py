@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-STREAM_STATE = 1
+#: Version of the layout of kept tables and stream progress.
+STREAM_STATE = 2
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -122,7 +123,7 @@ def stream_dir(spark: SparkSession, job: str, source: str) -> str:
 
 def table_dir(spark: SparkSession, table: str, source: str) -> str:
     """The folder of a table that jobs keep up to date from the tables in ``source``."""
-    return f"{work_root(spark)}/linkflow-tables/{table}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}"
+    return f"{work_root(spark)}/linkflow-tables/{table}-{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:16]}-{STREAM_STATE}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from linkflow.operators import crawl
 from linkflow.operators.vectors import as_bigint, wide_sum
-from linkflow.runtime import stream_dir
+from linkflow.runtime import checkpoint, stream_dir
 from linkflow.sources.tables import NUMBER_VECTORS, PAGE_LINKS, RANK_SNAPSHOTS, WEB_PAGES
 from linkflow.streaming import snapshots
 
@@ -113,22 +113,26 @@ def stream_in_degree(spark: SparkSession, data_dir: str, source: str | None = No
         F.count(F.lit(1)).alias("in_links"))
     table = f"{folder}/table"
     _run(counts.writeStream.outputMode("update")
-         .foreachBatch(snapshots.upsert_batch(table, IN_DEGREE, replace_by_key(["page_id"])))
+         .foreachBatch(snapshots.upsert_batch(table, IN_DEGREE, replace_by_key(["page_id"]), ["page_id"]))
          .option("checkpointLocation", f"{folder}/checkpoint"))
     return snapshots.read_latest(spark, table, IN_DEGREE)
 
 
 def _hourly_batch(pairs_table: str, hourly_table: str):
-    merge_pairs = snapshots.upsert_batch(pairs_table, HOUR_SOURCES, replace_by_key(["window_start", "src"]))
+    hour = ["window_start"]  # pairs lie in buckets by hour, so an hour is counted from its own buckets alone
+    merge_pairs = snapshots.upsert_batch(pairs_table, HOUR_SOURCES, replace_by_key(["window_start", "src"]), hour)
+    merge_hours = snapshots.upsert_batch(hourly_table, HOURLY, replace_by_key(hour), hour)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        merge_pairs(batch, batch_id)
-        pairs = snapshots.read_latest(spark, pairs_table, HOUR_SOURCES)
-        hours = batch.select("window_start").distinct()
-        touched = pairs.join(hours, "window_start", "left_semi").groupBy("window_start").agg(
-            F.sum("links").alias("links"), F.count(F.lit(1)).alias("pages"))
-        snapshots.upsert_batch(hourly_table, HOURLY, replace_by_key(["window_start"]))(touched, batch_id)
+        batch.persist()
+        try:
+            hours = checkpoint(batch.select("window_start").distinct())
+            merge_pairs(batch, batch_id)
+        finally:
+            batch.unpersist()
+        pairs = snapshots.read_touched(hours, pairs_table, HOUR_SOURCES, hour)
+        merge_hours(pairs.join(hours, "window_start", "left_semi").groupBy("window_start").agg(
+            F.sum("links").alias("links"), F.count(F.lit(1)).alias("pages")), batch_id)
 
     return run
 
@@ -161,7 +165,7 @@ def stream_page_upsert(spark: SparkSession, data_dir: str, source: str | None =
     pages = read_stream(spark, source, WEB_PAGES, max_files_per_trigger)
     table = f"{folder}/table"
     _run(pages.writeStream.foreachBatch(
-        snapshots.upsert_batch(table, CURRENT_PAGES, crawl.merge_latest_pages))
+        snapshots.upsert_batch(table, CURRENT_PAGES, crawl.merge_latest_pages, ["page_id"]))
         .option("checkpointLocation", f"{folder}/checkpoint"))
     return snapshots.read_latest(spark, table, CURRENT_PAGES)
 
@@ -174,7 +178,7 @@ def stream_rank_upsert(spark: SparkSession, data_dir: str, source: str | None =
     ranks = read_stream(spark, source, RANK_SNAPSHOTS, max_files_per_trigger)
     table = f"{folder}/table"
     _run(ranks.writeStream.foreachBatch(
-        snapshots.upsert_batch(table, CURRENT_RANKS, crawl.merge_latest_ranks))
+        snapshots.upsert_batch(table, CURRENT_RANKS, crawl.merge_latest_ranks, ["page_id"]))
         .option("checkpointLocation", f"{folder}/checkpoint"))
     return snapshots.read_latest(spark, table, CURRENT_RANKS)
 
@@ -191,7 +195,7 @@ def stream_vector_total(spark: SparkSession, data_dir: str, source: str | None =
         as_bigint(wide_sum("long_value")).alias("long_total"))
     table = f"{folder}/table"
     _run(totals.writeStream.outputMode("complete").foreachBatch(
-        snapshots.upsert_batch(table, VECTOR_TOTALS, lambda previous, batch: batch))
+        snapshots.upsert_batch(table, VECTOR_TOTALS, lambda previous, batch: batch, []))
         .option("checkpointLocation", f"{folder}/checkpoint"))
     result = snapshots.read_latest(spark, table, VECTOR_TOTALS)
     empty = spark.createDataFrame([(0, 0, 0)], VECTOR_TOTALS)

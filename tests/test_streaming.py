@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkflow.operators import crawl, graph
 from linkflow.sources.tables import LINK_ARRIVALS, PAGE_LINKS, RANK_SNAPSHOTS, WEB_PAGES
-from linkflow.streaming import jobs, late
+from linkflow.streaming import jobs, late, snapshots
 
 from conftest import assert_same_rows
 
@@ -81,6 +81,27 @@ def test_page_upsert_ignores_a_late_older_crawl(spark):
     assert current == {1: (404, []), 2: (200, [1])}
 
 
+def test_a_small_batch_rewrites_only_its_own_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "COMPLETE_EVERY", 4)
+    base, schema = f"{tmp_path}/table", jobs.IN_DEGREE
+    upsert = snapshots.upsert_batch(base, schema, jobs.replace_by_key(["page_id"]), ["page_id"])
+
+    def counts():
+        return {r.page_id: r.in_links for r in snapshots.read_latest(spark, base, schema).collect()}
+
+    assert counts() == {}
+    want = {i: 1 for i in range(1000)}
+    upsert(spark.createDataFrame(list(want.items()), schema), 0)
+    for batch_id in range(1, 6):
+        rows = {7: batch_id, 2000 + batch_id: 5}
+        upsert(spark.createDataFrame(list(rows.items()), schema), batch_id)
+        upsert(spark.createDataFrame([(7, -1)], schema), batch_id)  # a replay of a finished batch
+        want |= rows
+        assert counts() == want
+    folders = [len(list((tmp_path / "table").glob(f"v{i:012d}.*/bucket=*"))) for i in range(6)]
+    assert folders[0] == folders[4] == snapshots.BUCKETS and all(1 <= n <= 2 for n in folders[1:4] + folders[5:])
+
+
 def test_rank_upsert_newest_write_wins(spark):
     work = tempfile.mkdtemp(prefix="stream-ranks-")
     t0 = dt.datetime(2026, 3, 20, tzinfo=dt.timezone.utc)
