@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linkflow.functions.urls import strip_spaces
 from linkflow.operators import skew
+from linkflow.operators.positions import with_neighbours
 
 def empty_links() -> Column:
     """An empty ARRAY<BIGINT> literal."""
@@ -49,13 +50,12 @@ def link_changes(web_pages: DataFrame) -> DataFrame:
     """(page_id, crawled_at, dst, links_before, links_after) for every target whose number of links
     changed since the page's previous crawl. A null list is an empty one; first crawls give no rows.
 
-    Only crawl times are put in order per page. Every link list then counts as the state after its own
-    crawl and before the next one, so lists of a page crawled very often never meet in one task.
+    Only crawl times are put in order, in blocks of bounded length. Every link list then counts as the state
+    after its own crawl and before the next one, so lists of a page crawled very often never meet in one task.
     """
     keys = ["page_id", "crawled_at"]
-    page = Window.partitionBy("page_id").orderBy("crawled_at")
-    times = web_pages.select(*keys).distinct().select(
-        *keys, F.lag("crawled_at").over(page).isNotNull().alias("_again"), F.lead("crawled_at").over(page).alias("_next"))
+    times = with_neighbours(web_pages, *keys).select(
+        *keys, F.col("previous").isNotNull().alias("_again"), F.col("next").alias("_next"))
     lists = distinct_crawls(web_pages.select(*keys, "destinations")).join(times, keys)
     after = F.when(F.col("_again"), F.struct(F.col("crawled_at").alias("at"), F.lit(0).alias("old"), F.lit(1).alias("new")))
     before = F.when(F.col("_next").isNotNull(), F.struct(F.col("_next").alias("at"), F.lit(1).alias("old"), F.lit(0).alias("new")))

@@ -37,6 +37,22 @@ def with_position(df: DataFrame, order: str | list[Column], out_col: str = "posi
     return placed.select(*cols, (F.col("_offset") + F.col("_local")).alias(out_col))
 
 
+def with_neighbours(df: DataFrame, key: str, col: str, block: int = 100_000) -> DataFrame:
+    """(key, col, previous, next): for every distinct pair of ``key`` and ``col`` the values of ``col`` before
+    and after it under the same key, null at the ends.
+
+    Rows are looked at in blocks of bounded length, cut by their position in the whole table; the rows at a
+    cut are in both blocks. A key that holds a large share of the rows is spread over many tasks."""
+    placed = with_position(df.select(key, col).distinct(), [F.col(key), F.col(col)], "_at")
+    at = F.col("_at")
+    home = F.floor(at / F.lit(block))
+    blocks = F.array_distinct(F.array(home, F.floor((at - 1) / F.lit(block)), F.floor((at + 1) / F.lit(block))))
+    copies = placed.select(key, col, home.alias("_home"), F.explode(blocks).alias("_block"))
+    near = Window.partitionBy("_block", key).orderBy(col)
+    return copies.select(key, col, F.lag(col).over(near).alias("previous"), F.lead(col).over(near).alias("next"),
+                         "_home", "_block").where("_home = _block").drop("_home", "_block")
+
+
 def top_per_key(df: DataFrame, key: str, order: list[Column], n: int, out_col: str = "position") -> DataFrame:
     """The first ``n`` rows of every ``key`` by ``order``, numbered from 1 in ``out_col``.
 

@@ -1,8 +1,10 @@
 """Pages that are linked from the same places.
 
-Two pages are compared only if some page links to both. Every link list gives its pairs of targets in
-the task that holds it; pairs are summed before and after one shuffle. Lists come in blocks of bounded
-length, and the block pairs of a very long list are spread over many tasks.
+Two pages are compared only if some page links to both. Pages with exactly the same linking pages are
+compared as one: they form a group named by its smallest page, so a directory that links to a million
+pages nobody else links to costs one comparison and not one for each pair. Every link list gives its pairs
+of groups in the task that holds it; pairs are summed before and after one shuffle. Lists come in blocks of
+bounded length, and the block pairs of a very long list are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -17,46 +19,81 @@ from linkflow.runtime import checkpoint, shuffle_partitions
 BLOCK_TARGETS = 1000
 
 
-def shared_sources(pages: DataFrame, block: int = BLOCK_TARGETS) -> DataFrame:
-    """(x, y, x_sources, y_sources, shared_sources) for every two pages x < y that a page links to.
-
-    ``pages`` holds link lists (page_id, destinations); repeated links count once, links to ids that are
-    no page are left out."""
+def page_links(pages: DataFrame, block: int = BLOCK_TARGETS) -> DataFrame:
+    """(src, blocks, dst): every distinct link, with the number of blocks its link list is cut into."""
     targets = F.array_distinct(F.array_compact("destinations"))
-    links = pages.select(F.col("page_id").alias("src"), F.ceil(F.size(targets) / F.lit(block)).cast("int").alias("blocks"),
-                         F.explode(targets).alias("dst"))
-    counts = links.groupBy("dst").agg(F.count(F.lit(1)).alias("sources"))
-    counts = checkpoint(counts.join(pages.select(F.col("page_id").alias("dst")), "dst", "left_semi"))
-    hot = skew.plan_hot_keys(counts, "dst", "sources")
-    sized = skew.salt_big_side(links, "dst", hot, ["src"]).join(skew.salt_small_side(counts, "dst", hot), ["dst", "_salt"])
-    lists = checkpoint(sized.groupBy("src", "blocks", F.pmod(F.xxhash64("dst"), F.col("blocks")).alias("a_block")).agg(
-        F.collect_list(F.struct("dst", "sources")).alias("a_list")))
+    return pages.select(F.col("page_id").alias("src"), F.ceil(F.size(targets) / F.lit(block)).cast("int").alias("blocks"),
+                        F.explode(targets).alias("dst"))
+
+
+def same_source_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """(page_id, sources, group_id) for every linked page: how many pages link to it, and the smallest page
+    that exactly the same pages link to.
+
+    Sets of linking pages are equal when their sizes and 128 bits of combined hashes are, so no set is
+    ever gathered."""
+    source_set = F.struct(F.count(F.lit(1)).alias("sources"), F.bit_xor(F.xxhash64("src")).alias("a"),
+                          F.bit_xor(F.xxhash64("src", F.lit("second"))).alias("b"))
+    linked = links.groupBy(F.col("dst").alias("page_id")).agg(source_set.alias("source_set"))
+    linked = checkpoint(linked.join(pages.select("page_id"), "page_id", "left_semi"))
+    groups = linked.groupBy("source_set").agg(F.min("page_id").alias("group_id"), F.count(F.lit(1)).alias("members"))
+    hot = skew.plan_hot_keys(groups, "source_set", "members")
+    named = skew.salt_big_side(linked, "source_set", hot, ["page_id"]).join(
+        skew.salt_small_side(groups, "source_set", hot), ["source_set", "_salt"])
+    return checkpoint(named.select("page_id", "source_set.sources", "group_id"))
+
+
+def shared_sources(links: DataFrame, groups: DataFrame) -> DataFrame:
+    """(x, y, x_sources, y_sources, shared_sources) for every two groups x < y that a page links to."""
+    targets = groups.withColumnRenamed("page_id", "dst")
+    hot = skew.plan_hot_keys(targets, "dst", "sources")
+    sized = skew.salt_big_side(links, "dst", hot, ["src"]).join(skew.salt_small_side(targets, "dst", hot), ["dst", "_salt"])
+    lists = checkpoint(sized.groupBy("src", "blocks", F.pmod(F.xxhash64("group_id"), F.col("blocks")).alias("a_block")).agg(
+        F.collect_set(F.struct("group_id", "sources")).alias("a_list")))
 
     whole = lists.where("blocks = 1").select("a_list", F.col("a_list").alias("b_list"), F.lit(True).alias("same"))
     cut = lists.where("blocks > 1")
     others = cut.select("src", F.col("a_block").alias("b_block"), F.col("a_list").alias("b_list"))
     crossed = cut.join(others, "src").where("a_block <= b_block").repartition(
-        shuffle_partitions(pages.sparkSession), "src", "a_block", "b_block")
+        shuffle_partitions(links.sparkSession), "src", "a_block", "b_block")
     both = whole.unionByName(crossed.select("a_list", "b_list", (F.col("a_block") == F.col("b_block")).alias("same")))
-    # Within one block every target meets those behind it, across blocks all of the other block.
+    # Within one block every group meets those behind it, across blocks all of the other block.
     firsts = both.select("b_list", "same", F.posexplode("a_list").alias("at", "a"))
     partners = F.when(F.col("same"), F.slice("b_list", F.col("at") + 2, F.size("b_list"))).otherwise(F.col("b_list"))
     pairs = firsts.select("a", F.explode(partners).alias("b")).select(
         F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
-    return pairs.groupBy(F.col("x.dst").alias("x"), F.col("y.dst").alias("y"), F.col("x.sources").alias("x_sources"),
+    return pairs.groupBy(F.col("x.group_id").alias("x"), F.col("y.group_id").alias("y"), F.col("x.sources").alias("x_sources"),
                          F.col("y.sources").alias("y_sources")).agg(F.count(F.lit(1)).alias("shared_sources"))
 
 
 def related_pages(pages: DataFrame, n: int = 5, block: int = BLOCK_TARGETS) -> DataFrame:
     """(page_id, position, related_id, shared_sources, similarity): the ``n`` pages most like each page.
 
-    The similarity is the share of pages linking to both among those linking to either; ties go to the
-    smaller related_id."""
-    pairs = shared_sources(pages, block)
+    ``pages`` holds link lists (page_id, destinations), one row per page; repeated links count once, links
+    to ids that are no page are left out. The similarity is the share of pages linking to both among those
+    linking to either; ties go to the smaller related_id."""
+    links = page_links(pages, block)
+    groups = same_source_groups(pages, links)
+    # A page's own group comes first, with similarity 1. One member more than wanted, as the page itself is one.
+    members = checkpoint(top_per_key(groups, "group_id", [F.col("page_id")], n + 1).select(
+        "group_id", F.col("page_id").alias("related_id"), "sources"))
+    own = members.select("group_id", "related_id", F.col("sources").alias("shared_sources"), F.lit(1.0).alias("similarity"))
+
+    pairs = shared_sources(links, groups)
     either = F.col("x_sources") + F.col("y_sources") - F.col("shared_sources")
-    sides = F.array(F.struct(F.col("x").alias("page_id"), F.col("y").alias("related_id")),
-                    F.struct(F.col("y").alias("page_id"), F.col("x").alias("related_id")))
+    sides = F.array(F.struct(F.col("x").alias("group_id"), F.col("y").alias("other")),
+                    F.struct(F.col("y").alias("group_id"), F.col("x").alias("other")))
     scored = pairs.select(F.explode(sides).alias("s"), "shared_sources", (F.col("shared_sources") / either).alias("similarity"))
-    top = top_per_key(scored.select("s.*", "shared_sources", "similarity"), "page_id",
-                      [F.col("similarity").desc(), F.col("related_id")], n)
-    return top.select("page_id", "position", "related_id", "shared_sources", "similarity")
+    # A group is named by its smallest page, so the n best pages lie in the n best groups.
+    best = top_per_key(scored.select("s.*", "shared_sources", "similarity"), "group_id",
+                       [F.col("similarity").desc(), F.col("other")], n)
+    others = best.join(members.select(F.col("group_id").alias("other"), "related_id"), "other").select(own.columns)
+
+    order = F.struct((-F.col("similarity")).alias("unlike"), "related_id", "shared_sources", "similarity")
+    near = own.unionByName(others).groupBy("group_id").agg(F.sort_array(F.collect_list(order)).alias("near"))
+    hot = skew.plan_hot_keys(groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("members")), "group_id", "members")
+    placed = skew.salt_big_side(groups.select("page_id", "group_id"), "group_id", hot, ["page_id"]).join(
+        skew.salt_small_side(near, "group_id", hot), ["group_id", "_salt"])
+    rest = F.slice(F.filter("near", lambda r: r["related_id"] != F.col("page_id")), 1, n)
+    return placed.select("page_id", F.posexplode(rest).alias("at", "r")).select(
+        "page_id", (F.col("at") + 1).alias("position"), "r.related_id", "r.shared_sources", "r.similarity")

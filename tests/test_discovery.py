@@ -9,7 +9,7 @@ import pytest
 
 from linkflow.operators.click_depth import click_depths
 from linkflow.operators.components import component_roots
-from linkflow.operators.similar_pages import related_pages
+from linkflow.operators.similar_pages import page_links, related_pages, same_source_groups, shared_sources
 from linkflow.plans import discovery
 
 
@@ -38,6 +38,17 @@ def test_related_pages_equal_a_full_comparison_for_any_block_length(spark, block
     assert got == brute_force_related(lists)
 
 
+def test_pages_with_the_same_sources_are_compared_once(spark):
+    lists = {0: list(range(10, 200)), 1: [10, 11], 2: [11, 10, 12]} | {i: None for i in range(10, 200)}
+    pages = link_lists(spark, lists)
+    assert {tuple(r) for r in related_pages(pages, block=7).collect()} == brute_force_related(lists)
+    links = page_links(pages)
+    groups = same_source_groups(pages, links)
+    assert {r.group_id for r in groups.collect()} == {10, 12, 13}
+    assert shared_sources(links, groups).count() == 3
+    assert related_pages(pages.limit(0)).count() == 0
+
+
 def test_click_depth_has_no_limit_and_stays_on_its_host(spark):
     chain = [(i, "a", i == 0, [i + 1, 0, 100]) for i in range(12)]
     others = [(100, "b", False, [0]), (101, "c", True, None), (102, "c", False, [101]), (103, "c", True, [102, 999])]

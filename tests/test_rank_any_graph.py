@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from linkflow.operators import crawl, graph
 from linkflow.operators.cuts import values_at
+from linkflow.operators.positions import with_neighbours
 from linkflow.plans import generated, hosts, ranking
 from linkflow.sources import generators
 
@@ -52,6 +53,15 @@ def test_link_changes_compare_neighbouring_crawls(spark):
     assert got == {(2, 5, 2, 1), (2, 6, 1, 0), (2, 7, 0, 1), (3, 5, 1, 0), (3, 7, 1, 0)}
 
 
+@pytest.mark.parametrize("block", [1, 3, 100])
+def test_neighbours_do_not_depend_on_the_block_length(spark, block):
+    rows = [(k, v) for k, n in [(1, 1), (2, 9), (3, 2)] for v in range(0, 10 * n, 10)]
+    df = spark.createDataFrame(rows + rows[:4], "k long, v long")
+    got = sorted(tuple(r) for r in with_neighbours(df, "k", "v", block).fillna(-1).collect())
+    assert got == [(k, v, v - 10 if v else -1, v + 10 if (k, v + 10) in rows else -1) for k, v in rows]
+    assert with_neighbours(df.limit(0), "k", "v", block).count() == 0
+
+
 def test_broken_links_count_repeats_and_self_links(spark):
     pages = spark.createDataFrame([(1, "u1", 200, [2, 2, 3, 4]), (2, "u2", 404, [2]), (3, "u3", 301, [])],
                                   "page_id long, url string, status int, destinations array<long>")
