@@ -38,6 +38,13 @@ def test_degree_rules(spark):
     assert targets.join(ids.withColumnRenamed("page_id", "dst"), "dst", "left_anti").count() == 0
 
 
+def test_generated_links_are_never_broadcast(spark, capsys):
+    index = spark.range(1000).select(F.col("id").alias("i"), F.col("id").alias("page_id"))
+    generators.generate_links(index, 1000, 20, 40, "uniform").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_initial_ranks_depend_only_on_the_id(spark):
     a = generators.initial_ranks(spark.range(0, 50).withColumnRenamed("id", "page_id"))
     b = generators.initial_ranks(spark.range(25, 75).withColumnRenamed("id", "page_id"))
