@@ -6,8 +6,9 @@ no intercept. The cut is a quantile of the fitted documents' scores: the share t
 lies below it. ``score`` in (0, 1) is the logistic value shifted so that the cut falls on
 ``ACCEPT``, hence ``score >= ACCEPT`` keeps what lies above the quantile.
 
-Fitting takes at most ``sample_rows`` labelled ids, chosen by their hash, and one text of each, so the
-features that reach the driver are bounded. Scoring is one Arrow pass over the whole texts, without a shuffle.
+Fitting takes every labelled id outside the held-out fold, with one text of each, and every pair of a good and a
+poor one. Only sums over bins of scores reach the driver, so their size is bounded. Scoring is one Arrow pass over
+the whole texts, without a shuffle.
 
 Defined results: null and empty texts get the lowest possible features and a score like any other
 text; ids with several labels count as good only if all are good; without both kinds of label every
@@ -24,13 +25,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.llm.tables import fold_of, read_text_table
+from linkflow.operators.positions import with_position
 
-SAMPLE_ROWS = 20_000
-PAIRS = 60_000
+#: Scores are binned for fitting; the outermost bins hold all that lies beyond.
+BINS, BIN_WIDTH = 512, 1 / 16
+#: Tasks that add up the sums of all others.
+ADDERS = 4
 ACCEPT = 0.7
 FOLDS, HELD_OUT = 4, 2
 
@@ -62,47 +67,107 @@ def features(text: str | None) -> list[float]:
             len(lines) / n, *(min(s, 2.0) for s in shares), *(math.sqrt(min(s, 2.0)) for s in shares)]
 
 
-def fit_preferences(good: np.ndarray, poor: np.ndarray, pairs: int = PAIRS, steps: int = 30,
-                    ridge: float = 1e-3) -> np.ndarray:
-    """Weights that rank rows of ``good`` above rows of ``poor``, by Newton steps on the logistic loss."""
-    rng = np.random.default_rng(0)
-    diff = good[rng.integers(len(good), size=pairs)] - poor[rng.integers(len(poor), size=pairs)]
-    weights = np.zeros(diff.shape[1])
+def pair_sums(rows: DataFrame, weights: np.ndarray, centre: float) -> np.ndarray:
+    """What a Newton step needs of the rows (good, x): for both kinds and every bin of their scores, the number of
+    rows, the sum of ``x`` and the sums of its products. The size of the result does not depend on the rows'
+    number."""
+    left, right = np.triu_indices(len(weights))
+    width = 1 + len(weights) + len(left)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2 * BINS, width))
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = batch.column(1).flatten().to_numpy().reshape(-1, len(weights))
+            bins = np.clip(np.rint((x @ weights - centre) / BIN_WIDTH) + BINS // 2, 0, BINS - 1).astype(int)
+            bins += BINS * batch.column(0).to_numpy(zero_copy_only=False)
+            order = np.argsort(bins, kind="stable")
+            found, starts = np.unique(bins[order], return_index=True)
+            x = x[order]
+            sums[found] += np.add.reduceat(np.column_stack([np.ones(len(x)), x, x[:, left] * x[:, right]]), starts)
+        used = np.flatnonzero(sums[:, 0])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(list(sums[used]), pa.list_(pa.float64()))], ["bin", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for place, part in zip(batch.column(0).to_pylist(), batch.column(1).flatten().to_numpy().reshape(-1, width)):
+                sums[place] = sums.get(place, 0) + part
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array(list(sums.values()), pa.list_(pa.float64()))],
+                                         ["bin", "sums"])
+
+    kind = "bin long, sums array<double>"
+    found = rows.select("good", "x").mapInArrow(run, kind).repartition(ADDERS, "bin").mapInArrow(add, kind).toArrow()
+    sums = np.zeros((2 * BINS, width))
+    sums[found["bin"].to_numpy()] = found["sums"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+    return sums.reshape(2, BINS, width)
+
+
+def fit_preferences(rows: DataFrame, steps: int = 30, ridge: float = 1e-3) -> tuple[np.ndarray, int, int]:
+    """Weights that rank the good of ``rows`` (good, x) above the poor, by Newton steps on the mean logistic loss of
+    all pairs of a good and a poor row; and the numbers of poor and good rows.
+
+    The pairs are never listed: rows of one bin share the bin's mean score, so a step sums over pairs of bins."""
+    size = len(features(""))
+    weights, centre = np.zeros(size), 0.0
+    left, right = np.triu_indices(size)
     for _ in range(steps):
-        won = 1 / (1 + np.exp(-np.clip(diff @ weights, -30, 30)))
-        slope = diff.T @ (won - 1) / pairs + ridge * weights
-        bend = (diff * (won * (1 - won))[:, None]).T @ diff / pairs + ridge * np.eye(len(weights))
-        step = np.linalg.solve(bend, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
+        sums = pair_sums(rows, weights, centre)
+        (n_poor, n_good), (x_poor, x_good) = sums[:, :, 0], sums[:, :, 1:size + 1]
+        poor, good = int(n_poor.sum()), int(n_good.sum())
+        if not poor or not good:
+            break
+        mean = [x @ weights / np.maximum(n, 1) for x, n in ((x_good, n_good), (x_poor, n_poor))]
+        won = 1 / (1 + np.exp(-np.clip(mean[0][:, None] - mean[1], -30, 30)))
+        slope = (((won - 1) @ n_poor) @ x_good - (n_good @ (won - 1)) @ x_poor) / (good * poor) + ridge * weights
+        doubt = won * (1 - won)
+        products = np.zeros((size, size))
+        products[left, right] = (n_good @ doubt) @ sums[0, :, size + 1:] + (doubt @ n_poor) @ sums[1, :, size + 1:]
+        products[right, left] = products[left, right]
+        crossed = x_good.T @ doubt @ x_poor
+        step = np.linalg.solve((products - crossed - crossed.T) / (good * poor) + ridge * np.eye(size), slope)
+        # Sums over tasks differ in their last digits from run to run; rounded weights do not.
+        weights = np.round(weights - step, 9)
+        centre = float(sums[:, :, 1:size + 1].sum((0, 1)) @ weights / (good + poor))
+        if np.abs(step).max() < 1e-4:
             break
-    return weights
+    return weights, poor, good
+
 
+def labelled_features(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, good, x) for every labelled document outside the held-out fold, one text of each id.
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """Learn from the labelled documents outside the held-out fold."""
-    marked = labels.where(F.col("quality").isNotNull() & (fold_of("doc_id", FOLDS) != HELD_OUT)).groupBy(
-        "doc_id").agg(F.min("quality").alias("good"))
-    chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "good", F.xxhash64("text").alias("place"), F.col("text").cast("string"))
+    The features are taken where the text lies, so no text is shuffled."""
+    learnt = fold_of("doc_id", FOLDS) != HELD_OUT
+    marked = labels.where(F.col("quality").isNotNull() & learnt).groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [features(t.as_py()) for t in batch.column(3)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1).cast(pa.int32()), batch.column(2), pa.array(rows, pa.list_(pa.float64()))], names)
+            rows = [features(t.as_py()) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.list_(pa.float64()))], names)
 
-    names = ["doc_id", "good", "place", "x"]
+    names = ["doc_id", "place", "x"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = texts.mapInArrow(run, f"doc_id {kind}, good int, place long, x array<double>")
-    rows = found.groupBy("doc_id", "good").agg(F.min_by("x", "place").alias("x")).orderBy("doc_id").toPandas()
-    width = len(features(""))
-    x, good = np.array(rows["x"].tolist()).reshape(-1, width), rows["good"].to_numpy() == 1
-    if good.all() or not good.any():
-        return QualityModel(np.zeros(width), -0.5)
-    weights = fit_preferences(x[good], x[~good])
-    return QualityModel(weights, float(np.quantile(x @ weights, 1 - good.mean())))
+    texts = docs.where(learnt).select("doc_id", F.xxhash64("text").alias("place"), F.col("text").cast("string"))
+    found = texts.mapInArrow(run, f"doc_id {kind}, place long, x array<double>")
+    return found.join(marked, "doc_id").groupBy("doc_id", "good").agg(F.min_by("x", "place").alias("x"))
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all labelled documents outside the held-out fold."""
+    rows = labelled_features(docs, labels).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        weights, poor, good = fit_preferences(rows)
+        if not poor or not good:
+            return QualityModel(np.zeros(len(weights)), -0.5)
+        score = sum(F.col("x")[i] * float(w) for i, w in enumerate(weights))
+        placed = with_position(rows.select("doc_id", score.alias("score")), [F.col("score"), F.col("doc_id")], "at")
+        # The cut lies between the best of the ``poor`` lowest scores and the next one.
+        below, above = sorted(r.score for r in placed.where(F.col("at").isin(poor - 1, poor)).collect())
+    finally:
+        rows.unpersist()
+    return QualityModel(weights, below + (above - below) * good / (good + poor))
 
 
 def scorer(model: QualityModel) -> Callable[[pa.Array], pa.Array]:

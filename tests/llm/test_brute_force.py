@@ -77,6 +77,37 @@ def test_quality_learns_from_one_text_of_each_id(spark, sf01):
         assert scores[r.doc_id] == pytest.approx(1 / (1 + np.exp(-np.clip(x + np.log(0.7 / 0.3), -30, 30))))
 
 
+def test_quality_learns_from_every_pair_of_labelled_texts(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(400):  # made-up texts; poor ones tend to have more digits and capitals
+        poor = rng.random() < 0.4
+        words = [w.upper() if rng.random() < (0.3 if poor else 0.2) else w for w in prose(rng, rng.randrange(5, 60))]
+        rows.append((i, " ".join(words) + " 7" * rng.randrange(9 if poor else 6), None, int(not poor), i))
+    docs = spark.createDataFrame(rows, DOCS)
+    model = quality.fit_quality(docs, docs)
+    learnt = [r for r in rows if zlib.crc32(str(r[0]).encode()) % 4 != 2]
+    x, good = np.array([quality.features(r[1]) for r in learnt]), np.array([r[3] == 1 for r in learnt])
+    diff = (x[good][:, None] - x[~good]).reshape(-1, x.shape[1])
+    weights = np.zeros(x.shape[1])
+    for _ in range(20):
+        won = 1 / (1 + np.exp(-diff @ weights))
+        bend = (diff * (won * (1 - won))[:, None]).T @ diff / len(diff) + 1e-3 * np.eye(len(weights))
+        weights -= np.linalg.solve(bend, diff.T @ (won - 1) / len(diff) + 1e-3 * weights)
+    assert np.allclose(model.weights, weights, atol=0.01)
+    assert model.cut == pytest.approx(np.quantile(x @ model.weights, 1 - good.mean()))
+
+
+def test_quality_learns_from_a_single_poor_text_among_many(spark):
+    ids = spark.range(30_000).where(F.crc32(F.col("id").cast("string").cast("binary")) % 4 != 2)
+    last = ids.orderBy(F.xxhash64("id").desc()).first()[0]
+    poor = F.col("id") == last
+    docs = ids.select(F.col("id").alias("doc_id"), F.when(poor, "7 7 7 7").otherwise("quiet river").alias("text"),
+                      F.when(poor, 0).otherwise(1).alias("quality"))
+    scores = quality.score_quality(docs, quality.fit_quality(docs, docs))
+    assert [r.doc_id for r in scores.where(F.col("score") < quality.ACCEPT).collect()] == [last]
+
+
 def test_languages_by_plain_profiles(spark):
     def plain_profile(text):
         total = np.zeros(language.DIMENSIONS)
