@@ -2,21 +2,31 @@
 
 Two pages are compared only if some page links to both. Pages with exactly the same linking pages are
 compared as one: they form a group named by its smallest page, so a directory that links to a million
-pages nobody else links to costs one comparison and not one for each pair. Every link list gives its pairs
-of groups in the task that holds it; pairs are summed before and after one shuffle. Lists come in blocks of
-bounded length, and the block pairs of a very long list are spread over many tasks.
+pages nobody else links to costs one comparison and not one for each pair.
+
+Groups are numbered by how many pages link to them. Every group receives the link lists it is in, as short
+numbers, and counts there how often it meets each other group. Among groups it meets equally often those with
+fewer linking pages are more alike, so only the first few of each count leave the task. Very popular
+groups receive no lists: the groups they meet count for them. Lists come in blocks of bounded length,
+and the block pairs of a very long list are spread over many tasks.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkflow.operators import skew
-from linkflow.operators.positions import top_per_key
+from linkflow.operators.positions import top_per_key, with_position
 from linkflow.runtime import checkpoint, shuffle_partitions
 
 BLOCK_TARGETS = 1000
+#: Groups with more linking pages than this receive no link lists.
+POPULAR_SOURCES = 10_000
+#: List entries that are counted at once.
+BUCKET_ENTRIES = 2_000_000
 
 
 def page_links(pages: DataFrame, block: int = BLOCK_TARGETS) -> DataFrame:
@@ -43,30 +53,74 @@ def same_source_groups(pages: DataFrame, links: DataFrame) -> DataFrame:
     return checkpoint(named.select("page_id", "source_set.sources", "group_id"))
 
 
-def shared_sources(links: DataFrame, groups: DataFrame) -> DataFrame:
-    """(x, y, x_sources, y_sources, shared_sources) for every two groups x < y that a page links to."""
-    targets = groups.withColumnRenamed("page_id", "dst")
+def first_of_each(n: int, *keys: np.ndarray) -> np.ndarray:
+    """Places of the first ``n`` entries, by the last key, of every combination of the other keys."""
+    order = np.lexsort(keys[::-1])
+    more = np.zeros(len(order), dtype=bool)
+    more[n:] = np.logical_and.reduce([k[order[n:]] == k[order[:-n]] for k in keys[:-1]])
+    return order[~more]
+
+
+def count_meetings(met: pa.Table, n: int, popular_from: int) -> pa.Table:
+    """(x, y, shared_sources) from rows (x, others), one for each link list that x is in: for every x and every
+    count its first ``n`` partners, and the same for every partner numbered ``popular_from`` or higher."""
+    others = met["others"].combine_chunks()
+    xs, at = np.unique(met["x"].to_numpy(), return_inverse=True)
+    ys = others.flatten().to_numpy().astype(np.int64)
+    span = int(ys.max()) + 1
+    pairs, shared = np.unique(np.repeat(at, others.value_lengths().to_numpy()) * span + ys, return_counts=True)
+    x, y = xs[pairs // span].astype(np.int64), pairs % span
+    x, y, shared = (v[x != y] for v in (x, y, shared))
+    # Most partners are met once; they are in order already, so only their first n are sorted with the rest.
+    once = np.flatnonzero(shared == 1)
+    later = once[n:][x[once[n:]] == x[once[:-n]]]
+    own = np.delete(np.arange(len(x)), later)
+    own = own[first_of_each(n, x[own], shared[own], y[own])]
+    popular = np.flatnonzero(y >= popular_from)
+    popular = popular[first_of_each(n, y[popular], shared[popular], x[popular])]
+    kept = np.union1d(own, popular)
+    return pa.table({"x": np.minimum(x, y)[kept], "y": np.maximum(x, y)[kept], "shared_sources": shared[kept]})
+
+
+def shared_sources(links: DataFrame, groups: DataFrame, n: int = 5, popular: int = POPULAR_SOURCES) -> DataFrame:
+    """(x, y, x_sources, y_sources, shared_sources) for pairs of groups that a page links to, each pair once.
+
+    For every group and every number of shared sources the ``n`` most similar partners are there, ties to
+    the smaller group_id; a pair that is in neither group's selection is left out."""
+    named = with_position(groups.where("page_id = group_id").select("group_id", "sources"),
+                          [F.col("sources"), F.col("group_id")], "number")
+    size, popular_from = named.agg(F.count(F.lit(1)), F.count(F.when(F.col("sources") <= popular, 1))).first()
+    number = F.col("number").cast("int" if size < 1 << 31 else "bigint")
+    members = skew.plan_hot_keys(groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("members")), "group_id", "members")
+    targets = checkpoint(skew.salt_big_side(groups, "group_id", members, ["page_id"]).join(
+        skew.salt_small_side(named.select("group_id", number.alias("number")), "group_id", members), ["group_id", "_salt"]
+    ).select(F.col("page_id").alias("dst"), "sources", "number"))
     hot = skew.plan_hot_keys(targets, "dst", "sources")
-    sized = skew.salt_big_side(links, "dst", hot, ["src"]).join(skew.salt_small_side(targets, "dst", hot), ["dst", "_salt"])
-    lists = checkpoint(sized.groupBy("src", "blocks", F.pmod(F.xxhash64("group_id"), F.col("blocks")).alias("a_block")).agg(
-        F.collect_set(F.struct("group_id", "sources")).alias("a_list")))
+    numbered = skew.salt_big_side(links, "dst", hot, ["src"]).join(skew.salt_small_side(targets, "dst", hot), ["dst", "_salt"])
+    lists = checkpoint(numbered.groupBy("src", "blocks", F.pmod(F.xxhash64("number"), F.col("blocks")).alias("a_block")).agg(
+        F.collect_set("number").alias("a_list")))
 
-    whole = lists.where("blocks = 1").select("a_list", F.col("a_list").alias("b_list"), F.lit(True).alias("same"))
+    whole = lists.where("blocks = 1 AND size(a_list) > 1").select("a_list", F.col("a_list").alias("b_list"))
     cut = lists.where("blocks > 1")
-    others = cut.select("src", F.col("a_block").alias("b_block"), F.col("a_list").alias("b_list"))
-    crossed = cut.join(others, "src").where("a_block <= b_block").repartition(
+    crossed = cut.join(cut.select("src", F.col("a_block").alias("b_block"), F.col("a_list").alias("b_list")), "src").repartition(
         shuffle_partitions(links.sparkSession), "src", "a_block", "b_block")
-    both = whole.unionByName(crossed.select("a_list", "b_list", (F.col("a_block") == F.col("b_block")).alias("same")))
-    # Within one block every group meets those behind it, across blocks all of the other block.
-    firsts = both.select("b_list", "same", F.posexplode("a_list").alias("at", "a"))
-    partners = F.when(F.col("same"), F.slice("b_list", F.col("at") + 2, F.size("b_list"))).otherwise(F.col("b_list"))
-    pairs = firsts.select("a", F.explode(partners).alias("b")).select(
-        F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
-    return pairs.groupBy(F.col("x.group_id").alias("x"), F.col("y.group_id").alias("y"), F.col("x.sources").alias("x_sources"),
-                         F.col("y.sources").alias("y_sources")).agg(F.count(F.lit(1)).alias("shared_sources"))
-
-
-def related_pages(pages: DataFrame, n: int = 5, block: int = BLOCK_TARGETS) -> DataFrame:
+    both = whole.unionByName(crossed.select("a_list", "b_list"))
+    entries = both.agg(F.sum(F.size("a_list").cast("long") * F.size("b_list"))).first()[0] or 0
+    met = both.select(F.explode(F.filter("a_list", lambda g: g < popular_from)).alias("x"), F.col("b_list").alias("others"))
+    counted = met.groupBy(F.pmod(F.xxhash64("x"), F.lit(entries // BUCKET_ENTRIES + 1)).alias("bucket")).applyInArrow(
+        lambda rows: count_meetings(rows, n, popular_from), "x long, y long, shared_sources long")
+    # Two popular groups meet in the lists themselves, where most of their pairs are summed before the shuffle.
+    hubs = both.select(F.explode(F.filter("a_list", lambda g: g >= popular_from)).alias("x"), "b_list").select(
+        "x", F.explode(F.filter("b_list", lambda g: g > F.col("x"))).alias("y")).groupBy("x", "y").agg(
+        F.count(F.lit(1)).alias("shared_sources"))
+    pairs = counted.distinct().unionByName(hubs)
+    for side in ("x", "y"):
+        pairs = pairs.join(named.select(F.col("number").alias(side), F.struct("group_id", "sources").alias(f"{side}_group")), side)
+    return pairs.select(F.col("x_group.group_id").alias("x"), F.col("y_group.group_id").alias("y"),
+                        F.col("x_group.sources").alias("x_sources"), F.col("y_group.sources").alias("y_sources"), "shared_sources")
+
+
+def related_pages(pages: DataFrame, n: int = 5, block: int = BLOCK_TARGETS, popular: int = POPULAR_SOURCES) -> DataFrame:
     """(page_id, position, related_id, shared_sources, similarity): the ``n`` pages most like each page.
 
     ``pages`` holds link lists (page_id, destinations), one row per page; repeated links count once, links
@@ -79,7 +133,7 @@ def related_pages(pages: DataFrame, n: int = 5, block: int = BLOCK_TARGETS) -> D
         "group_id", F.col("page_id").alias("related_id"), "sources"))
     own = members.select("group_id", "related_id", F.col("sources").alias("shared_sources"), F.lit(1.0).alias("similarity"))
 
-    pairs = shared_sources(links, groups)
+    pairs = shared_sources(links, groups, n, popular)
     either = F.col("x_sources") + F.col("y_sources") - F.col("shared_sources")
     sides = F.array(F.struct(F.col("x").alias("group_id"), F.col("y").alias("other")),
                     F.struct(F.col("y").alias("group_id"), F.col("x").alias("other")))

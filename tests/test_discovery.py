@@ -49,6 +49,23 @@ def test_pages_with_the_same_sources_are_compared_once(spark):
     assert related_pages(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("popular", [0, 2, 5])
+def test_popular_pages_are_compared_like_all_others(spark, popular):
+    draw = random.Random(3)
+    lists = {i: [draw.choice([1, 2, 3, draw.randrange(60)]) for _ in range(draw.randrange(12))] for i in range(60)}
+    got = {tuple(r) for r in related_pages(link_lists(spark, lists), n=3, block=4, popular=popular).collect()}
+    assert got == brute_force_related(lists, 3)
+
+
+def test_only_pairs_that_may_be_among_the_best_leave_the_count(spark):
+    # Page 0 links to 200 pages that all have other sources too: 19,900 pairs with one shared source.
+    lists = {0: list(range(1000, 1200))} | {i: [1000 + i] for i in range(1, 200)} | {i: None for i in range(1000, 1200)}
+    pages = link_lists(spark, lists)
+    links = page_links(pages)
+    assert shared_sources(links, same_source_groups(pages, links)).count() <= 200 * 5
+    assert {tuple(r) for r in related_pages(pages).collect()} == brute_force_related(lists)
+
+
 def test_click_depth_has_no_limit_and_stays_on_its_host(spark):
     chain = [(i, "a", i == 0, [i + 1, 0, 100]) for i in range(12)]
     others = [(100, "b", False, [0]), (101, "c", True, None), (102, "c", False, [101]), (103, "c", True, [102, 999])]
