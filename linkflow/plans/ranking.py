@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkflow.functions.urls import url_host
-from linkflow.operators import crawl, pagerank, reconcile
+from linkflow.operators import crawl, pagerank, rank_blocks, reconcile
 from linkflow.runtime import fresh_dir, input_fingerprint, job_dir, shuffle_partitions, write_table
 from linkflow.sources.tables import (read_page_links, read_page_ranks, read_rank_snapshots,
                                      read_web_pages)
@@ -143,18 +143,21 @@ def pagerank_until_converged(spark: SparkSession, data_dir: str, tolerance: floa
     web, raw_ranks = read_web_pages(spark, data_dir), read_page_ranks(spark, data_dir)
     run_dir = _run_dir(spark, "crawl-pagerank-converge", f"{tolerance}-{max_steps}", web, raw_ranks)
     pages = persisted_graph(crawl.current_pages(web))
+    blocks = rank_blocks.block_count(pages)
+    links = rank_blocks.block_links(pages, blocks)
 
     def step(state: DataFrame) -> DataFrame:
         if "unsent" in state.columns:
-            return pagerank.change_step(pages, state, tolerance * HELD_BACK)
-        return pagerank.dense_step_with_change(pages, state)
+            return rank_blocks.block_step(links, state, tolerance * HELD_BACK)
+        return rank_blocks.block_state(pagerank.dense_step_with_change(pages, state), blocks)
 
     try:
         ranks, steps = pagerank.iterate_until_stable(
             spark, step, crawl.validated_ranks(raw_ranks), tolerance, max_steps, run_dir)
     finally:
+        links.unpersist()
         pages.unpersist()
-    return ranks.select("page_id", "rank", F.lit(steps).cast("int").alias("steps"))
+    return rank_blocks.page_ranks(ranks).select("page_id", "rank", F.lit(steps).cast("int").alias("steps"))
 
 
 def rank_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
